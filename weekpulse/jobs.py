@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekpulse.plans import attribution, hits, kpi, spend
+from weekpulse.plans import attribution, audits, channels, hits, kpi, sheets, spend
 from weekpulse.sources.tables import Tables
 
 
@@ -152,3 +152,131 @@ def cost_per_hit(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and conversions per hit for each KPI row."""
     t, report = _kpi(spark, folder)
     return kpi.cost_per_hit(report, hits.affiliate_conversion_rate(t.affiliate_hits))
+
+
+# ------------------------------------------------------------- channel report
+
+
+def channel_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's percentage of the week's revenue."""
+    return channels.channel_revenue_share(Tables(spark, folder).channel_weeks)
+
+
+def channel_metric_recompute(spark: SparkSession, folder: str) -> DataFrame:
+    """Derived channel metrics recomputed, with an nCAC agreement flag."""
+    return channels.channel_metric_recompute(Tables(spark, folder).channel_weeks)
+
+
+def channel_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Week-over-week revenue and nCAC change per channel."""
+    return channels.channel_week_over_week(Tables(spark, folder).channel_weeks)
+
+
+def channel_trend_since_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and nCAC change since each channel's first week with a value."""
+    return channels.channel_trend_since_start(Tables(spark, folder).channel_weeks)
+
+
+def channel_biggest_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest revenue gains and losses of the latest week."""
+    return channels.channel_biggest_movers(Tables(spark, folder).channel_weeks)
+
+
+def channel_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels whose revenue change is far from the week's peers."""
+    return channels.channel_outliers(Tables(spark, folder).channel_weeks)
+
+
+def channel_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest week's best and worst channels on revenue change and nCAC."""
+    return channels.channel_digest(Tables(spark, folder).channel_weeks)
+
+
+def channel_digest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The digest picks for every week."""
+    return channels.channel_digest_history(Tables(spark, folder).channel_weeks)
+
+
+def channel_metric_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every channel's rank per week and metric."""
+    return channels.channel_metric_ranks(Tables(spark, folder).channel_weeks)
+
+
+def weekly_report_narrative(spark: SparkSession, folder: str) -> DataFrame:
+    """Templated analysis, budget advice and chat summary for every week."""
+    return channels.weekly_report_narrative(Tables(spark, folder).channel_weeks)
+
+
+# ------------------------------------------------------------- sheets
+
+
+def sheet_grid_to_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Spreadsheet grids as one row per company row and period."""
+    return sheets.sheet_grid_to_long(Tables(spark, folder).sheet_cells)
+
+
+def sheet_last_two_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sheet row's last two periods, change and growth."""
+    return sheets.sheet_last_two_periods(Tables(spark, folder).sheet_cells)
+
+
+def sheet_top_growers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook the companies with the highest and lowest growth."""
+    return sheets.sheet_top_growers(sheets.sheet_last_two_periods(Tables(spark, folder).sheet_cells))
+
+
+# ------------------------------------------------------------- audits
+
+
+def export_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read, used and dropped per source and campaign."""
+    return audits.export_row_accounting(Tables(spark, folder))
+
+
+def bad_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable export rows counted per source, campaign, file and reason."""
+    return audits.bad_row_quarantine(Tables(spark, folder))
+
+
+def duplicate_export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated rows per source, campaign and file."""
+    return audits.duplicate_export_rows(Tables(spark, folder))
+
+
+def late_payout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Everflow spend that arrived in a late export file, per campaign week."""
+    t = Tables(spark, folder)
+    return audits.late_payout_report(t.everflow_payouts, t.campaign_settings)
+
+
+def affiliate_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Affiliate ids with more than one name across the networks."""
+    t = Tables(spark, folder)
+    return audits.affiliate_name_conflicts(t.everflow_payouts, t.squaredance_spend)
+
+
+def missing_export_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar weeks lacking spend or attribution rows."""
+    t = Tables(spark, folder)
+    return audits.missing_export_weeks(t, kpi.KpiInputs(t))
+
+
+def cross_network_affiliates(spark: SparkSession, folder: str) -> DataFrame:
+    """Affiliates paid by both networks in the same campaign week."""
+    return audits.cross_network_affiliates(kpi.KpiInputs(Tables(spark, folder)))
+
+
+def unattributed_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend without attribution that the KPI report drops."""
+    return audits.unattributed_spend(kpi.KpiInputs(Tables(spark, folder)))
+
+
+def spend_by_network_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per campaign week and affiliate network."""
+    return audits.spend_by_network_weekly(kpi.KpiInputs(Tables(spark, folder)))
+
+
+def active_affiliates_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct Everflow affiliates per campaign week."""
+    t = Tables(spark, folder)
+    return audits.active_affiliates_approx(t.everflow_payouts, t.campaign_settings)
