@@ -280,3 +280,30 @@ def active_affiliates_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct Everflow affiliates per campaign week."""
     t = Tables(spark, folder)
     return audits.active_affiliates_approx(t.everflow_payouts, t.campaign_settings)
+
+
+# ------------------------------------------------------------- tables and SQL
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, counts and sample values of every column of the nine raw tables."""
+    from weekpulse.schemas import RAW_TABLES
+    from weekpulse.sources.catalog import profile_tables
+
+    t = Tables(spark, folder)
+    return profile_tables(spark, {name: t.table(name) for name in RAW_TABLES})
+
+
+# The ad hoc question the weekly report starts from: channel totals per week.
+WEEKLY_CHANNEL_TOTALS_QUERY = """
+SELECT week, count(*) AS channels, sum(spend) AS spend, sum(revenue_from_all_customers) AS revenue,
+       sum(new_customers) AS new_customers, try_divide(sum(spend), sum(new_customers)) AS ncac
+FROM channel_weeks GROUP BY week"""
+
+
+def readonly_sql_query(spark: SparkSession, folder: str, sql: str = WEEKLY_CHANNEL_TOTALS_QUERY) -> DataFrame:
+    """Register the channel table and run an ad hoc query that may only read."""
+    from weekpulse.sources.catalog import run_readonly_sql
+
+    Tables(spark, folder).channel_weeks.createOrReplaceTempView("channel_weeks")
+    return run_readonly_sql(spark, sql)
