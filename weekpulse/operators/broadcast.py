@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
+# Outcome of earlier checks, by the semantic hash of the checked plan, so a
+# dimension table used by several steps of one job is sized once.
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows of the dimension table, never
     fact data.  Above the bound the table is returned unmarked and the join
-    shuffles both sides instead.
+    shuffles both sides instead.  The outcome only steers the join strategy,
+    never the result, so it is remembered per plan.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df

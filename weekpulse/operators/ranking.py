@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekpulse.operators.broadcast import broadcast_if_small
 
 
 def _score(value: str, higher_is_better) -> Column:
@@ -71,6 +70,7 @@ def global_rank(df: DataFrame, order: list[Column], out: str) -> DataFrame:
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
-    ranked = tagged.join(broadcast_if_small(offsets.select("_part", "_offset")), "_part")
+    # One row per partition of the sorted copy: bounded by the partition count.
+    ranked = tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
     return ranked.withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("int")).drop(
         "_mid", "_part", "_pos", "_offset")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekpulse.operators.broadcast import broadcast_if_small
-
 
 def with_group_stats(df: DataFrame, by: list[str], value: str, extra: DataFrame | None = None) -> DataFrame:
     """Add ``_mean`` and ``_stddev`` (sample) of the non-NULL ``value`` within each ``by`` group.
@@ -14,13 +12,14 @@ def with_group_stats(df: DataFrame, by: list[str], value: str, extra: DataFrame
     Computed as a partial/final aggregate and joined back on the group keys,
     rather than as a window: a window would hold a whole group in one task,
     while the aggregate is combined map-side.  The statistics table has one
-    row per group and is broadcast after a size check.  ``extra`` (keyed by
-    ``by``) is merged into the same statistics table.
+    row per group; adaptive execution measures it after the aggregate and
+    broadcasts it when it is small, so no extra job runs to size it.
+    ``extra`` (keyed by ``by``) is merged into the same statistics table.
     """
     stats = df.groupBy(*by).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_stddev"))
     if extra is not None:
         stats = stats.join(extra, by, "full")
-    return df.join(broadcast_if_small(stats), by, "left")
+    return df.join(stats, by, "left")
 
 
 def peer_outliers(df: DataFrame, by: list[str], value: str, z: float = 2.0) -> DataFrame:
@@ -43,6 +42,6 @@ def peer_outliers(df: DataFrame, by: list[str], value: str, z: float = 2.0) -> D
 def share_of_group(df: DataFrame, by: list[str], value: str, out: str) -> DataFrame:
     """Add ``out`` = 100 * value / (sum of value over the ``by`` group), NULL on a zero or NULL total."""
     totals = df.groupBy(*by).agg(F.sum(value).alias("_total"))
-    joined = df.join(broadcast_if_small(totals), by, "left")
+    joined = df.join(totals, by, "left")
     share = F.try_divide(F.col(value).cast("double") * F.lit(100.0), F.col("_total").cast("double"))
     return joined.withColumn(out, share).drop("_total")

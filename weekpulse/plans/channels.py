@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekpulse.functions.ratios import channel_metrics, pct_change
-from weekpulse.operators.broadcast import broadcast_if_small
 from weekpulse.operators.ranking import rank_within, top_bottom
 from weekpulse.operators.stats import peer_outliers, share_of_group
 
@@ -81,7 +80,10 @@ def latest_week(df: DataFrame, week_col: str = "week", by: list[str] | None = No
     """Every row of the highest week, overall or per ``by`` group (a one-row-per-group semi join)."""
     by = by or []
     top = df.groupBy(*by).agg(F.max(week_col).alias(week_col))
-    return df.join(broadcast_if_small(top), [*by, week_col], "left_semi")
+    if not by:
+        # A global aggregate is exactly one row: safe to broadcast without a check.
+        top = F.broadcast(top)
+    return df.join(top, [*by, week_col], "left_semi")
 
 
 def channel_biggest_movers(cw: DataFrame, k: int = 3) -> DataFrame:

@@ -13,6 +13,8 @@ broadcast after a size check.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,16 +73,61 @@ def combine_kpis(attribution_week: DataFrame, spend_week: DataFrame, traffic_sou
                          *[col.alias(name) for name, col in ratios.items()]).select(*KPI_COLUMNS)
 
 
+def kpi_spend_detail(inputs: "KpiInputs") -> DataFrame:
+    """Row-level spend of both networks on calendar weeks (Everflow payouts, Squaredance weekly rows).
+
+    Summing these rows once per (campaign, week bounds, affiliate) gives the
+    same totals and smallest name as summing the weekly results again, with
+    one aggregation and one shuffle instead of two.
+    """
+    t = inputs.tables
+    s = t.campaign_settings
+    ef = spend.everflow_placed_rows(t.everflow_payouts, s).select(
+        *JOIN_KEYS, "affiliate_name", F.col("payout").alias("spend"))
+    sd = (spend.squaredance_calendar_rows(inputs.squaredance_rows, s)
+          .select(*JOIN_KEYS, ids.strip_name_id("affiliate_name").alias("affiliate_name"), "spend"))
+    return ef.unionByName(sd)
+
+
+def kpi_attribution_detail(inputs: "KpiInputs") -> DataFrame:
+    """Row-level attribution of both tools, each row's measures already routed to the four columns."""
+    t = inputs.tables
+    s = t.campaign_settings
+    zero = F.lit(0).cast("decimal(18,4)")
+    rb = attribution.rockerbox_placed_rows(t.rockerbox_rows, s)
+    rb = rb.select(*JOIN_KEYS, "week_name",
+                   F.when(F.col("is_all_audience"), F.col("conversions")).otherwise(zero).alias("all_conversions"),
+                   F.when(F.col("is_all_audience"), F.col("revenue")).otherwise(zero).alias("all_revenue"),
+                   F.when(~F.col("is_all_audience"), F.col("conversions")).otherwise(zero).alias("new_conversions"),
+                   F.when(~F.col("is_all_audience"), F.col("revenue")).otherwise(zero).alias("new_revenue"))
+    nb = attribution.northbeam_placed_rows(t.northbeam_rows, s).select(
+        *JOIN_KEYS, "week_name", F.col("transactions").alias("all_conversions"),
+        F.col("attributed_rev").alias("all_revenue"), F.col("transactions_1st_time").alias("new_conversions"),
+        F.col("attributed_rev_1st_time").alias("new_revenue"))
+    return rb.unionByName(nb)
+
+
 class KpiInputs:
     """The weekly results of the four vendor exports, built once and shared by the KPI analyses."""
 
     def __init__(self, tables):
         self.tables = tables
-        s = tables.campaign_settings
-        self.everflow_weekly = spend.everflow_weekly_spend(tables.everflow_payouts, s)
-        self.squaredance_rows = spend.squaredance_spend_rows(tables.squaredance_spend, s)
-        self.rockerbox_weekly = attribution.rockerbox_weekly_attribution(tables.rockerbox_rows, s)
-        self.northbeam_weekly = attribution.northbeam_weekly_attribution(tables.northbeam_rows, s)
+
+    @cached_property
+    def everflow_weekly(self) -> DataFrame:
+        return spend.everflow_weekly_spend(self.tables.everflow_payouts, self.tables.campaign_settings)
+
+    @cached_property
+    def squaredance_rows(self) -> DataFrame:
+        return spend.squaredance_spend_rows(self.tables.squaredance_spend, self.tables.campaign_settings)
+
+    @cached_property
+    def rockerbox_weekly(self) -> DataFrame:
+        return attribution.rockerbox_weekly_attribution(self.tables.rockerbox_rows, self.tables.campaign_settings)
+
+    @cached_property
+    def northbeam_weekly(self) -> DataFrame:
+        return attribution.northbeam_weekly_attribution(self.tables.northbeam_rows, self.tables.campaign_settings)
 
     def spend_rows(self) -> DataFrame:
         return kpi_spend_rows(self.everflow_weekly, self.squaredance_rows, self.tables.campaign_settings)
@@ -89,8 +136,8 @@ class KpiInputs:
         return attribution_rows(self.rockerbox_weekly, self.northbeam_weekly)
 
     def report(self) -> DataFrame:
-        return combine_kpis(attribution_by_affiliate_week(self.attribution_rows()),
-                            spend_by_affiliate_week(self.spend_rows()),
+        return combine_kpis(attribution_by_affiliate_week(kpi_attribution_detail(self)),
+                            spend_by_affiliate_week(kpi_spend_detail(self)),
                             self.tables.traffic_sources)
 
 
@@ -130,7 +177,7 @@ def affiliate_revenue_share(kpi: DataFrame) -> DataFrame:
     """Each affiliate's percentage of its campaign week's revenue and spend."""
     by = ["campaign", "week_name"]
     totals = kpi.groupBy(*by).agg(F.sum("all_revenue").alias("_rev"), F.sum("total_spend").alias("_spend"))
-    joined = kpi.join(broadcast_if_small(totals), by, "left")
+    joined = kpi.join(totals, by, "left")
     return joined.select("campaign", "week_name", "affiliate_id",
                          percent("all_revenue", "_rev").alias("revenue_share_pct"),
                          percent("total_spend", "_spend").alias("spend_share_pct"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.functions.ratios import pct_change
-from weekpulse.operators.broadcast import broadcast_if_small
 from weekpulse.operators.ranking import top_bottom
 
 _PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -24,12 +23,16 @@ def cell_number(text) -> F.Column:
 
 
 def sheet_headers(cells: DataFrame) -> DataFrame:
-    """The header row of each workbook's first sheet, one row per workbook (size-checked for broadcast)."""
+    """The header row of each workbook's first sheet, one row per workbook.
+
+    Adaptive execution broadcasts it at run time when it is small; otherwise
+    the data rows are shuffled by workbook, with skewed workbooks split.
+    """
     first = cells.groupBy("workbook").agg(F.min("sheet_index").alias("sheet_index"))
     headers = (cells.filter(F.col("row_no") == 0)
                .join(first, ["workbook", "sheet_index"], "left_semi")
                .groupBy("workbook", "sheet_index").agg(F.first("cells").alias("header")))
-    return broadcast_if_small(headers)
+    return headers
 
 
 def _data_rows(cells: DataFrame) -> DataFrame:
