@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekpulse.plans import attribution, audits, channels, hits, kpi, sheets, spend
+from weekpulse.plans import attribution, audits, channels, hits, kpi, publish, sheets, spend
+from weekpulse.session import new_run_dir
+from weekpulse.sources.catalog import save_table
 from weekpulse.sources.tables import Tables
 
 
@@ -54,14 +56,19 @@ def northbeam_resolution_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iso_week_spend_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Everflow spend by ISO week and affiliate, without test partners or zero payouts."""
-    return spend.iso_week_spend_ledger(Tables(spark, folder).everflow_payouts)
+    """Everflow spend by ISO week and affiliate, without test partners or zero payouts.
+
+    Saved as a table, then replaced by a copy ordered by week and affiliate.
+    """
+    return publish.publish_iso_week_spend_ledger(spark, Tables(spark, folder).everflow_payouts,
+                                                 new_run_dir(spark, "iso-ledger"))
 
 
 def compiled_spend_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Squaredance rows with clean names and ISO weeks, without zero spend."""
+    """Squaredance rows with clean names and ISO weeks, without zero spend, saved as an ordered table."""
     t = Tables(spark, folder)
-    return spend.compiled_spend_ledger(t.squaredance_spend, t.campaign_settings)
+    return publish.publish_compiled_spend_ledger(spark, t.squaredance_spend, t.campaign_settings,
+                                                 new_run_dir(spark, "compiled-ledger"))
 
 
 def custom_period_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +85,12 @@ def custom_period_spend_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The weekly KPI table: one row per campaign, calendar week and affiliate."""
-    return kpi.campaign_kpi_report(Tables(spark, folder))
+    """The weekly KPI job: one row per campaign, calendar week and affiliate.
+
+    Counts the rows each source reads and drops, saves the KPI table and
+    writes one CSV folder per campaign; returns the saved table.
+    """
+    return publish.publish_weekly_kpis(spark, Tables(spark, folder), new_run_dir(spark, "weekly-kpi"))
 
 
 def _kpi(spark, folder) -> tuple[Tables, DataFrame]:
@@ -188,8 +199,14 @@ def channel_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_digest(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest week's best and worst channels on revenue change and nCAC."""
-    return channels.channel_digest(Tables(spark, folder).channel_weeks)
+    """The latest week's best and worst channels on revenue change and nCAC, with the chat message.
+
+    The channel table is saved as a queryable table first; the picks are
+    computed from it and the message is written as a text file.
+    """
+    out = new_run_dir(spark, "channel-digest")
+    table = save_table(Tables(spark, folder).channel_weeks, "channel_weeks_report", f"{out}/tables/channel_weeks")
+    return publish.publish_channel_digest(spark, table, out)
 
 
 def channel_digest_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,8 +251,8 @@ def export_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Unreadable export rows counted per source, campaign, file and reason."""
-    return audits.bad_row_quarantine(Tables(spark, folder))
+    """Unreadable export rows written to a quarantine folder, counted per source, campaign, file and reason."""
+    return publish.publish_quarantine(spark, Tables(spark, folder), new_run_dir(spark, "quarantine"))
 
 
 def duplicate_export_rows(spark: SparkSession, folder: str) -> DataFrame:
