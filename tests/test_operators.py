@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weekpulse import jobs, schemas
 from weekpulse.operators.calendar import join_calendar_range, week_calendar, with_calendar_week
-from weekpulse.operators.ranking import global_rank, rank_within, top_bottom
+from weekpulse.operators.ranking import global_rank, rank_in_groups, rank_within, top_bottom
 from weekpulse.operators.stats import peer_outliers
 from weekpulse.plans import channels, sheets
 
@@ -55,6 +55,18 @@ def test_rank_within_is_gapless_and_ordered(spark):
     assert got == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_rank_in_groups_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = [(f"g{rnd.randint(0, 4)}", f"e{i:03d}", float(rnd.randint(0, 9))) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, e string, v double").repartition(5)
+    got = {(r.g, r.e): r["rank"] for r in rank_in_groups(df, ["g"], "e", "v", higher_is_better=False).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((x for x in rows if x[0] == g), key=lambda x: (x[2], x[1]))
+        want.update({(g, e): i for i, (_, e, _) in enumerate(members, 1)})
+    assert got == want
+
+
 def test_global_rank_matches_sort(spark):
     rnd = random.Random(3)
     rows = [(f"id{i:04d}", rnd.choice([None, 1.0, 2.0, 3.5, 10.0])) for i in range(500)]

@@ -74,3 +74,30 @@ def global_rank(df: DataFrame, order: list[Column], out: str) -> DataFrame:
     ranked = tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
     return ranked.withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("int")).drop(
         "_mid", "_part", "_pos", "_offset")
+
+
+def rank_in_groups(df: DataFrame, by: list[str], entity: str, value: str, higher_is_better=True,
+                   out: str = "rank") -> DataFrame:
+    """1..n rank within each ``by`` group (best first, ties by ``entity``) for groups of any size.
+
+    Unlike a window, which sorts each whole group inside one task, the rows
+    are range-partitioned on (group, score, entity) across all tasks and
+    tagged with their partition and position; the sorted copy is
+    checkpointed so that every use sees the same layout.  A group's rank in a
+    partition is its position there, plus the group's rows in earlier
+    partitions (a table of one row per group and partition).
+    """
+    from weekpulse.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    keyed = df.withColumn("_score", _score(value, higher_is_better))
+    tagged = (keyed.orderBy(*[F.col(b) for b in by], F.col("_score").asc(), F.col(entity).asc())
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True))
+    tagged = tagged.withColumns({"_part": F.shiftright("_mid", 33),
+                                 "_pos": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))})
+    spans = tagged.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ranked = tagged.join(spans.select(*by, "_part", "_offset", "_first"), [*by, "_part"])
+    return ranked.withColumn(out, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")).drop(
+        "_score", "_mid", "_part", "_pos", "_offset", "_first")

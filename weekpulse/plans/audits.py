@@ -88,18 +88,30 @@ def write_quarantine(tables, folder: str) -> DataFrame:
     return bad_row_quarantine(tables)
 
 
-def duplicate_export_rows(tables) -> DataFrame:
-    """Per source, campaign and file: row values that occur more than once, and the extra copies.
-
-    Rows are grouped on all their columns (NULLs equal), which the partial
-    aggregate collapses map-side, so a hot repeated row never gathers in one
-    task.
+def exact_repeats(df: DataFrame) -> DataFrame:
+    """Distinct row values of ``df`` occurring more than once, with their count ``_n`` (NULLs equal).
+
+    A first pass shuffles only (campaign, file_name, 64-bit row hash) to find
+    candidate hashes seen twice; only rows with a candidate hash - the
+    repeats plus rare collisions - are then grouped on all their columns,
+    which settles equality exactly.  Long text columns are therefore never
+    shuffled for the bulk of unique rows.  Both passes are partial + final
+    aggregates, so a hot repeated row never gathers in one task.
     """
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
+    keys = ["campaign", "file_name", "_h"]
+    candidates = (hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+                  .filter(F.col("_c") > 1).select(*keys))
+    suspects = hashed.join(candidates, keys, "left_semi").drop("_h")
+    return suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+
+
+def duplicate_export_rows(tables) -> DataFrame:
+    """Per source, campaign and file: row values that occur more than once, and the extra copies."""
     out = []
     for source, name in (("everflow", "everflow_payouts"), ("squaredance", "squaredance_spend"),
                          ("rockerbox", "rockerbox_rows"), ("northbeam", "northbeam_rows")):
-        df = tables.table(name)
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+        copies = exact_repeats(tables.table(name))
         out.append(copies.groupBy("campaign", "file_name")
                    .agg(F.count(F.lit(1)).alias("repeated_rows"), F.sum(F.col("_n") - 1).alias("extra_copies"))
                    .select(F.lit(source).alias("source"), "campaign", "file_name", "repeated_rows",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekpulse.functions.ratios import channel_metrics, pct_change
-from weekpulse.operators.ranking import rank_within, top_bottom
+from weekpulse.operators.ranking import rank_in_groups, top_bottom
 from weekpulse.operators.stats import peer_outliers, share_of_group
 
 # Digest metrics and whether a higher value is better.
@@ -125,9 +125,14 @@ def channel_digest(cw: DataFrame, k: int = 2) -> DataFrame:
 
 
 def channel_metric_ranks(cw: DataFrame) -> DataFrame:
-    """Every channel's rank within each week for each dashboard metric, best first."""
+    """Every channel's rank within each week for each dashboard metric, best first.
+
+    A week holds every channel, so the rank is computed over a range-
+    partitioned sort rather than a window that would hold a whole week in
+    one task.
+    """
     long = _metrics_long(cw, RANKED_METRICS)
-    ranked = rank_within(long, ["week", "metric"], "channel", "value", F.col("_higher_is_better"))
+    ranked = rank_in_groups(long, ["week", "metric"], "channel", "value", F.col("_higher_is_better"))
     return ranked.select("week", "metric", "channel", "value", "rank")
 
 

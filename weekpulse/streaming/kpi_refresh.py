@@ -114,8 +114,13 @@ class KpiStore:
         return True
 
     def _refresh(self, touched: DataFrame) -> None:
-        stored = _StoredTables(self.spark, {n: self._raw(n) for n in EXPORT_TABLES}, self.settings,
-                               self.traffic_sources)
+        # The campaigns of one batch are few (bounded by the campaign settings),
+        # so they are listed on the driver and prune the raw store's campaign
+        # partitions: only touched campaigns are read back.
+        campaigns = [r[0] for r in touched.select("campaign").distinct().collect()]
+        stored = _StoredTables(self.spark,
+                               {n: self._raw(n).filter(F.col("campaign").isin(campaigns)) for n in EXPORT_TABLES},
+                               self.settings, self.traffic_sources)
         fresh = kpi.campaign_kpi_report(stored).join(touched, ["campaign", "week_name"], "left_semi")
         empty = touched.join(fresh.select("campaign", "week_name"), ["campaign", "week_name"], "left_anti")
         placeholders = empty.select(
