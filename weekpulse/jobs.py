@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekpulse.operators.reuse import materialize
 from weekpulse.plans import attribution, audits, channels, hits, kpi, publish, sheets, spend
 from weekpulse.session import new_run_dir
 from weekpulse.sources.catalog import save_table
@@ -93,9 +94,11 @@ def campaign_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_weekly_kpis(spark, Tables(spark, folder), new_run_dir(spark, "weekly-kpi"))
 
 
-def _kpi(spark, folder) -> tuple[Tables, DataFrame]:
+def _kpi(spark, folder, branches: int = 1) -> tuple[Tables, DataFrame]:
+    """The KPI report for an analysis; written once and read back when several branches read it."""
     t = Tables(spark, folder)
-    return t, kpi.campaign_kpi_report(t)
+    report = kpi.campaign_kpi_report(t)
+    return t, materialize(report) if branches > 1 else report
 
 
 def traffic_source_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,17 +139,17 @@ def campaign_weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def affiliate_trend_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per affiliate and week: changes, nCAC zone and flags beside campaign totals."""
-    return kpi.affiliate_trend_report(_kpi(spark, folder)[1])
+    return kpi.affiliate_trend_report(_kpi(spark, folder, branches=2)[1])
 
 
 def zone_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Affiliates per nCAC zone per campaign week."""
-    return kpi.zone_summary(kpi.affiliate_trend_report(_kpi(spark, folder)[1]))
+    return kpi.zone_summary(kpi.affiliate_trend_report(_kpi(spark, folder, branches=2)[1]))
 
 
 def affiliate_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The two lowest- and two highest-nCAC affiliates per campaign week."""
-    return kpi.affiliate_leaderboard(_kpi(spark, folder)[1])
+    return kpi.affiliate_leaderboard(_kpi(spark, folder, branches=2)[1])
 
 
 def ncac_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
