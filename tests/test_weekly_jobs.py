@@ -33,6 +33,8 @@ CASES = {
     "affiliate_leaderboard": weekly_sql.AFFILIATE_LEADERBOARD_SQL,
     "affiliate_conversion_rate": weekly_sql.AFFILIATE_CONVERSION_RATE_SQL,
     "cost_per_hit": weekly_sql.COST_PER_HIT_SQL,
+    "campaign_spend_coverage": weekly_sql.CAMPAIGN_SPEND_COVERAGE_SQL,
+    "affiliate_spend_week_over_week": weekly_sql.AFFILIATE_SPEND_WEEK_OVER_WEEK_SQL,
 }
 
 

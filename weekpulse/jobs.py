@@ -157,6 +157,16 @@ def ncac_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.ncac_quantiles_approx(_kpi(spark, folder)[1])
 
 
+def campaign_spend_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign week, the share of spend whose affiliate has attribution."""
+    return kpi.campaign_spend_coverage(kpi.KpiInputs(Tables(spark, folder)))
+
+
+def affiliate_spend_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly spend per campaign and affiliate on both networks and its week-over-week change."""
+    return kpi.affiliate_spend_week_over_week(kpi.KpiInputs(Tables(spark, folder)))
+
+
 def affiliate_conversion_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Hits, conversions and conversion rate per campaign, week and affiliate."""
     return hits.affiliate_conversion_rate(Tables(spark, folder).affiliate_hits)

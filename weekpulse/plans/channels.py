@@ -136,34 +136,48 @@ def channel_metric_ranks(cw: DataFrame) -> DataFrame:
     return ranked.select("week", "metric", "channel", "value", "rank")
 
 
-_METRIC_LABELS = {"wow_revenue_change": "revenue change", "ncac": "nCAC"}
+# How each digest metric is named in the chat message, in message order.
+METRIC_LABELS = {"wow_revenue_change": "Revenue week over week", "ncac": "nCAC"}
 
 
 def digest_messages(picks: DataFrame, cw: DataFrame) -> DataFrame:
     """One plain-text chat message per week naming each pick with two figures.
 
-    Each pick shows its metric value and a second figure from the channel's
-    row (revenue for revenue-change picks, new customers for nCAC picks).
-    Messages stay well under 150 words: at most eight picks of about eight
-    words each plus a heading.
+    A revenue-change pick shows the change and the channel's revenue; an
+    nCAC pick shows the nCAC and the new customers.  With at most four picks
+    per metric the message stays far below 150 words.  Each week has at most
+    eight picks, so the per-week lists are small.
     """
     extra = cw.select("week", "channel", F.col("revenue_from_all_customers").alias("_revenue"),
                       F.col("new_customers").alias("_new"))
     rows = picks.join(extra, ["week", "channel"], "left")
     figure = (F.when(F.col("metric") == "wow_revenue_change",
-                     F.format_string("%+.0f%% revenue WoW, revenue %s", F.col("value"),
+                     F.format_string("%+.0f%%, revenue %s", F.col("value"),
                                      F.coalesce(F.format_number("_revenue", 0), F.lit("n/a"))))
-               .otherwise(F.format_string("nCAC %s, %s new customers",
-                                          F.format_number("value", 2),
+               .otherwise(F.format_string("%s, %s new customers", F.format_number("value", 2),
                                           F.coalesce(F.col("_new").cast("string"), F.lit("n/a")))))
-    line = F.format_string("%s %d: %s (%s)", F.when(F.col("side") == "top", F.lit("Best")).otherwise(F.lit("Worst")),
-                           F.col("rank"), F.col("channel"), figure)
-    order_key = (F.when(F.col("metric") == "wow_revenue_change", 0).otherwise(1) * 100
-                 + F.when(F.col("side") == "top", 0).otherwise(1) * 10 + F.col("rank"))
-    per_week = rows.groupBy("week").agg(F.array_sort(F.collect_list(F.struct(order_key.alias("k"),
-                                                                              line.alias("line")))).alias("_lines"))
-    body = F.array_join(F.transform("_lines", lambda x: x["line"]), "; ")
-    return per_week.select("week", F.format_string("Week %d channel digest. %s.", F.col("week"), body).alias("message"))
+    item = F.format_string("%s (%s)", F.col("channel"), figure)
+    sides = (rows.groupBy("week", "metric", "side")
+             .agg(F.array_sort(F.collect_list(F.struct("rank", item.alias("text")))).alias("_items"))
+             .withColumn("_text", F.format_string(
+                 "%s %s", F.when(F.col("side") == "top", F.lit("best")).otherwise(F.lit("worst")),
+                 F.array_join(F.transform("_items", lambda x: x["text"]), " and "))))
+    order = F.when(F.col("side") == "top", 0).otherwise(1)
+    metrics = (sides.groupBy("week", "metric")
+               .agg(F.array_sort(F.collect_list(F.struct(order.alias("o"), F.col("_text").alias("t"))))
+                    .alias("_sides")))
+    label = F.coalesce(*[F.when(F.col("metric") == m, F.lit(text)) for m, text in METRIC_LABELS.items()],
+                       F.col("metric"))
+    metric_order = F.coalesce(*[F.when(F.col("metric") == m, F.lit(i)) for i, m in enumerate(METRIC_LABELS)],
+                              F.lit(len(METRIC_LABELS)))
+    metrics = metrics.withColumn("_sentence", F.format_string(
+        "%s: %s.", label, F.array_join(F.transform("_sides", lambda x: x["t"]), "; ")))
+    weeks = metrics.groupBy("week").agg(
+        F.array_sort(F.collect_list(F.struct(metric_order.alias("o"), F.col("_sentence").alias("s"))))
+        .alias("_sentences"))
+    body = F.array_join(F.transform("_sentences", lambda x: x["s"]), " ")
+    return weeks.select("week", F.format_string("Week %d channel digest. %s", F.col("week"), body)
+                        .alias("message"))
 
 
 def weekly_report_narrative(cw: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def kpi_spend_rows(everflow_weekly: DataFrame, squaredance_rows: DataFrame, sett
 def spend_by_affiliate_week(spend_rows: DataFrame) -> DataFrame:
     """One spend row per campaign, week bounds and affiliate: summed spend, smallest name."""
     return (spend_rows.groupBy(*JOIN_KEYS)
-            .agg(F.sum("spend").alias("total_spend"), F.min("affiliate_name").alias("affiliate_name")))
+            .agg(F.sum("spend").alias("total_spend"), F.min("affiliate_name").alias("affiliate_name"),
+                 F.min("week_name").alias("week_name")))
 
 
 def attribution_rows(rockerbox_weekly: DataFrame, northbeam_weekly: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def combine_kpis(attribution_week: DataFrame, spend_week: DataFrame, traffic_sou
 
     Spend without attribution drops out; a NULL affiliate id never matches.
     """
-    joined = attribution_week.join(spend_week, JOIN_KEYS, "left")
+    joined = attribution_week.join(spend_week.drop("week_name"), JOIN_KEYS, "left")
     lookup = broadcast_if_small(traffic_sources.select("affiliate_id", "traffic_source"))
     joined = joined.join(lookup, "affiliate_id", "left")
     ratios = kpi_ratios("total_spend", "all_conversions", "all_revenue", "new_conversions", "new_revenue")
@@ -83,9 +84,9 @@ def kpi_spend_detail(inputs: "KpiInputs") -> DataFrame:
     t = inputs.tables
     s = t.campaign_settings
     ef = spend.everflow_placed_rows(t.everflow_payouts, s).select(
-        *JOIN_KEYS, "affiliate_name", F.col("payout").alias("spend"))
+        *JOIN_KEYS, "week_name", "affiliate_name", F.col("payout").alias("spend"))
     sd = (spend.squaredance_calendar_rows(inputs.squaredance_rows, s)
-          .select(*JOIN_KEYS, ids.strip_name_id("affiliate_name").alias("affiliate_name"), "spend"))
+          .select(*JOIN_KEYS, "week_name", ids.strip_name_id("affiliate_name").alias("affiliate_name"), "spend"))
     return ef.unionByName(sd)
 
 
@@ -313,3 +314,49 @@ def ncac_quantiles_approx(kpi: DataFrame, accuracy: int = 10000) -> DataFrame:
     out = rows.groupBy("campaign", "week_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("campaign", "week_name", "n", F.col("_q")[0].alias("ncac_p50"),
                       F.col("_q")[1].alias("ncac_p90"))
+
+
+def spend_coverage_inputs(inputs: KpiInputs) -> tuple[DataFrame, DataFrame]:
+    """Spend per (campaign, week bounds, affiliate) and the attribution keys, both grouped on the join keys."""
+    spend_week = spend_by_affiliate_week(kpi_spend_detail(inputs))
+    attributed = attribution_by_affiliate_week(kpi_attribution_detail(inputs)).select(
+        *JOIN_KEYS, F.lit(True).alias("_attributed"))
+    return spend_week, attributed
+
+
+def campaign_spend_coverage(inputs: KpiInputs) -> DataFrame:
+    """Per campaign week: total spend, the part with attribution for its affiliate, and that share.
+
+    Shows how much of each week's spend the KPI report can explain; the rest
+    is what ``unattributed_spend`` lists.  Both sides are grouped on the join
+    keys, so the join needs no further shuffle.
+    """
+    spend_week, attributed = spend_coverage_inputs(inputs)
+    rows = spend_week.join(attributed, JOIN_KEYS, "left")
+    out = (rows.groupBy("campaign", "week_name")
+           .agg(F.sum("total_spend").alias("total_spend"),
+                F.sum(F.when(F.col("_attributed"), F.col("total_spend"))).alias("attributed_spend"),
+                F.count(F.lit(1)).alias("affiliates"),
+                F.count_if(F.col("_attributed")).alias("attributed_affiliates")))
+    zero = F.lit(0).cast("decimal(38,4)")
+    return out.select("campaign", "week_name", "affiliates", "attributed_affiliates", "total_spend",
+                      F.coalesce("attributed_spend", zero).alias("attributed_spend"),
+                      (F.coalesce("total_spend", zero) - F.coalesce("attributed_spend", zero))
+                      .cast("decimal(38,4)").alias("unattributed_spend"),
+                      ratio(F.coalesce("attributed_spend", zero), "total_spend").alias("attributed_share"))
+
+
+def affiliate_spend_week_over_week(inputs: KpiInputs) -> DataFrame:
+    """Spend per campaign, affiliate and calendar week on both networks, and its change from the week before.
+
+    The previous week is week_name - 1 only; a NULL affiliate id is one
+    affiliate.  The window holds one affiliate's weeks of one campaign.
+    """
+    spend_week = spend_by_affiliate_week(kpi_spend_detail(inputs)).select(
+        "campaign", "week_name", "affiliate_id", F.col("total_spend").alias("spend"))
+    w = Window.partitionBy("campaign", "affiliate_id").orderBy("week_name")
+    prev = F.when(F.lag("week_name").over(w) == F.col("week_name") - 1, F.lag("spend").over(w))
+    rows = spend_week.withColumn("spend_prev", prev)
+    return rows.select("campaign", "week_name", "affiliate_id", "spend", "spend_prev",
+                       (F.col("spend") - F.col("spend_prev")).alias("spend_change"),
+                       pct_change("spend", "spend_prev").alias("spend_change_pct"))

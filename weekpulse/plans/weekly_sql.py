@@ -344,3 +344,25 @@ SELECT k.campaign, k.week_name, k.affiliate_id, h.total_hits, k.total_spend, k.a
        {_ratio('k.all_conversions', 'h.total_hits')} AS conversions_per_hit
 FROM kpi k LEFT JOIN h ON h.campaign = k.campaign AND h.week = k.week_name AND h.affiliate_id = k.affiliate_id
 WHERE k.affiliate_id IS NOT NULL"""
+
+CAMPAIGN_SPEND_COVERAGE_SQL = _WITH_KPI + f""",
+flagged AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM attr_week a WHERE a.campaign = s.campaign
+                      AND a.week_start_date = s.week_start_date AND a.week_end_date = s.week_end_date
+                      AND a.affiliate_id = s.affiliate_id) AS attributed,
+         c.week_name
+  FROM spend_week s JOIN calendar c ON c.campaign = s.campaign AND c.week_start_date = s.week_start_date)
+SELECT campaign, week_name, count(*) AS affiliates, count(*) FILTER (WHERE attributed) AS attributed_affiliates,
+       sum(total_spend) AS total_spend, coalesce(sum(total_spend) FILTER (WHERE attributed), 0) AS attributed_spend,
+       coalesce(sum(total_spend), 0) - coalesce(sum(total_spend) FILTER (WHERE attributed), 0) AS unattributed_spend,
+       {_ratio('coalesce(sum(total_spend) FILTER (WHERE attributed), 0)', 'sum(total_spend)')} AS attributed_share
+FROM flagged GROUP BY campaign, week_name"""
+
+AFFILIATE_SPEND_WEEK_OVER_WEEK_SQL = _WITH_KPI + f""",
+w AS (
+  SELECT s.campaign, c.week_name, s.affiliate_id, s.total_spend AS spend
+  FROM spend_week s JOIN calendar c ON c.campaign = s.campaign AND c.week_start_date = s.week_start_date)
+SELECT cur.campaign, cur.week_name, cur.affiliate_id, cur.spend, prev.spend AS spend_prev,
+       cur.spend - prev.spend AS spend_change, {_pct_change('cur.spend', 'prev.spend')} AS spend_change_pct
+FROM w cur LEFT JOIN w prev ON prev.campaign = cur.campaign AND prev.week_name = cur.week_name - 1
+ AND prev.affiliate_id IS NOT DISTINCT FROM cur.affiliate_id"""
