@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from weekpulse.functions import dates, ids
 from weekpulse.operators.broadcast import broadcast_if_small
 from weekpulse.operators.calendar import with_calendar_week, with_calendar_week_bounds
+from weekpulse.operators.cleaning import (affiliate_tier_rows, campaign_id_matches, not_placeholder_id,
+                                         route_measures)
 
 WEEK_COLUMNS = ["campaign", "week_name", "week_start_date", "week_end_date"]
 MEASURES = ["all_conversions", "all_revenue", "new_conversions", "new_revenue"]
@@ -25,13 +27,11 @@ def rockerbox_rows(raw: DataFrame) -> DataFrame:
     'Affiliate', Tier 2 is NULL or not 'pepperjam', and Tier 3 is present and
     does not start with an ASCII letter.
     """
-    kept = ((F.col("tier_1") == AFFILIATE_TIER_1)
-            & (F.col("tier_2").isNull() | (F.col("tier_2") != EXCLUDED_TIER_2))
-            & F.col("tier_3").isNotNull() & ~F.col("tier_3").rlike("^[A-Za-z]"))
+    kept = affiliate_tier_rows(channel=AFFILIATE_TIER_1, excluded_network=EXCLUDED_TIER_2)
     name = dates.audience_name("file_name")
     return raw.select(
         "campaign", "file_name",
-        F.coalesce(kept, F.lit(False)).alias("kept"),
+        kept.alias("kept"),
         name["is_all_audience"].alias("is_all_audience"),
         name["file_start_date"].alias("file_start_date"),
         name["file_end_date"].alias("file_end_date"),
@@ -47,10 +47,11 @@ def rockerbox_placed_rows(raw: DataFrame, settings: DataFrame) -> DataFrame:
     return placed.withColumnsRenamed({"file_start_date": "week_start_date", "file_end_date": "week_end_date"})
 
 
-def _audience_sum(measure: str, all_audience: bool):
-    """Sum of ``measure`` over one audience's rows; the other audience contributes 0."""
-    picked = F.col("is_all_audience") if all_audience else ~F.col("is_all_audience")
-    return F.sum(F.when(picked, F.col(measure)).otherwise(F.lit(0).cast("decimal(18,4)")))
+def rockerbox_routed_rows(raw: DataFrame, settings: DataFrame) -> DataFrame:
+    """Placed Rockerbox rows with conversions and revenue routed to the audience's pair of measures."""
+    placed = rockerbox_placed_rows(raw, settings)
+    routed = route_measures(F.col("is_all_audience"), "conversions", "revenue")
+    return placed.select(*WEEK_COLUMNS, "affiliate_id", *[c.alias(n) for n, c in routed.items()])
 
 
 def rockerbox_weekly_attribution(raw: DataFrame, settings: DataFrame) -> DataFrame:
@@ -59,12 +60,9 @@ def rockerbox_weekly_attribution(raw: DataFrame, settings: DataFrame) -> DataFra
     The partial aggregate merges the per-file results of both audiences in
     the same pass that sums them.
     """
-    return (rockerbox_placed_rows(raw, settings)
+    return (rockerbox_routed_rows(raw, settings)
             .groupBy(*WEEK_COLUMNS, "affiliate_id")
-            .agg(_audience_sum("conversions", True).alias("all_conversions"),
-                 _audience_sum("revenue", True).alias("all_revenue"),
-                 _audience_sum("conversions", False).alias("new_conversions"),
-                 _audience_sum("revenue", False).alias("new_revenue")))
+            .agg(*[F.sum(m).alias(m) for m in MEASURES]))
 
 
 def northbeam_classified_rows(raw: DataFrame, settings: DataFrame) -> DataFrame:
@@ -80,22 +78,22 @@ def northbeam_classified_rows(raw: DataFrame, settings: DataFrame) -> DataFrame:
     rows = raw.join(conf, "campaign", "left")
     cid = F.col("campaign_id")
     is_number = F.coalesce(F.array_contains("campaign_numbers", cid), F.lit(False))
-    is_network = F.coalesce(cid == F.col("network_platform"), F.lit(False))
-    medium = ids.json_medium("platform")
-    placeholder = (medium == F.col("network_platform")) | (medium == F.lit(ids.UNEXPANDED_AFFILIATE_MACRO))
-    outcome = (F.when(~(is_number | is_network), F.lit("other_campaign"))
+    rows = rows.withColumns({"_matches": campaign_id_matches("campaign_id", "campaign_numbers", "network_platform"),
+                             "_medium": ids.json_medium("platform")})
+    rows = rows.withColumn("_candidate", ids.resolve_affiliate_id("campaign_id", "platform", "campaign_numbers"))
+    usable = not_placeholder_id("_medium", "network_platform", ids.UNEXPANDED_AFFILIATE_MACRO)
+    outcome = (F.when(~F.col("_matches"), F.lit("other_campaign"))
                 .when(is_number, F.lit("campaign_number"))
-                .when(medium.isNull(), F.lit("bad_platform"))
-                .when(F.coalesce(placeholder, F.lit(False)), F.lit("placeholder"))
+                .when(F.col("_medium").isNull(), F.lit("bad_platform"))
+                .when(~usable, F.lit("placeholder"))
                 .otherwise(F.lit("medium")))
-    affiliate = F.when(is_number, cid).when(is_network, medium)
-    resolved = F.coalesce(~((affiliate == F.col("network_platform"))
-                            | (affiliate == F.lit(ids.UNEXPANDED_AFFILIATE_MACRO))), F.lit(False))
+    resolved = (F.col("_matches") & F.col("_candidate").isNotNull()
+                & not_placeholder_id("_candidate", "network_platform", ids.UNEXPANDED_AFFILIATE_MACRO))
     return rows.select(
         "campaign", "file_name", "campaign_id", "platform",
         dates.to_day("date").alias("day"),
         outcome.alias("outcome"),
-        F.when(resolved, affiliate).alias("affiliate_id"),
+        F.when(resolved, F.col("_candidate")).alias("affiliate_id"),
         *[F.col(c).cast("decimal(18,4)").alias(c) for c in
           ("transactions", "transactions_1st_time", "attributed_rev", "attributed_rev_1st_time")])
 

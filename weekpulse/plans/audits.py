@@ -14,9 +14,6 @@ from weekpulse.functions import dates, ids
 from weekpulse.operators.calendar import week_calendar, with_calendar_week, with_calendar_week_bounds
 from weekpulse.plans import attribution, kpi, spend
 
-SOURCES = ("everflow", "squaredance", "rockerbox", "northbeam")
-
-
 def _count_by(df: DataFrame, used: F.Column, source: str) -> DataFrame:
     return (df.groupBy("campaign")
             .agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(used).alias("rows_used"))
@@ -82,12 +79,6 @@ def bad_row_quarantine(tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def write_quarantine(tables, folder: str) -> DataFrame:
-    """Write the rejected rows with their reason to ``folder`` (Parquet, by source) and return the counts."""
-    quarantined_rows(tables).write.mode("overwrite").partitionBy("source").parquet(folder)
-    return bad_row_quarantine(tables)
-
-
 def exact_repeats(df: DataFrame) -> DataFrame:
     """Distinct row values of ``df`` occurring more than once, with their count ``_n`` (NULLs equal).
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekpulse.functions.ratios import channel_metrics, pct_change
+from weekpulse.operators.cleaning import latest_week
 from weekpulse.operators.ranking import rank_in_groups, top_bottom
 from weekpulse.operators.stats import peer_outliers, share_of_group
 
@@ -76,16 +77,6 @@ def channel_trend_since_start(cw: DataFrame) -> DataFrame:
                        pct_change("ncac", "ncac_first").alias("ncac_change_pct"))
 
 
-def latest_week(df: DataFrame, week_col: str = "week", by: list[str] | None = None) -> DataFrame:
-    """Every row of the highest week, overall or per ``by`` group (a one-row-per-group semi join)."""
-    by = by or []
-    top = df.groupBy(*by).agg(F.max(week_col).alias(week_col))
-    if not by:
-        # A global aggregate is exactly one row: safe to broadcast without a check.
-        top = F.broadcast(top)
-    return df.join(top, [*by, week_col], "left_semi")
-
-
 def channel_biggest_movers(cw: DataFrame, k: int = 3) -> DataFrame:
     """The k largest revenue gains ('up') and losses ('down') of the latest week, rank 1 largest."""
     wow = latest_week(channel_week_over_week(cw)).filter(F.col("revenue_change_pct") != 0)

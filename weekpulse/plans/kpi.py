@@ -94,13 +94,7 @@ def kpi_attribution_detail(inputs: "KpiInputs") -> DataFrame:
     """Row-level attribution of both tools, each row's measures already routed to the four columns."""
     t = inputs.tables
     s = t.campaign_settings
-    zero = F.lit(0).cast("decimal(18,4)")
-    rb = attribution.rockerbox_placed_rows(t.rockerbox_rows, s)
-    rb = rb.select(*JOIN_KEYS, "week_name",
-                   F.when(F.col("is_all_audience"), F.col("conversions")).otherwise(zero).alias("all_conversions"),
-                   F.when(F.col("is_all_audience"), F.col("revenue")).otherwise(zero).alias("all_revenue"),
-                   F.when(~F.col("is_all_audience"), F.col("conversions")).otherwise(zero).alias("new_conversions"),
-                   F.when(~F.col("is_all_audience"), F.col("revenue")).otherwise(zero).alias("new_revenue"))
+    rb = attribution.rockerbox_routed_rows(t.rockerbox_rows, s).select(*JOIN_KEYS, "week_name", *MEASURES)
     nb = attribution.northbeam_placed_rows(t.northbeam_rows, s).select(
         *JOIN_KEYS, "week_name", F.col("transactions").alias("all_conversions"),
         F.col("attributed_rev").alias("all_revenue"), F.col("transactions_1st_time").alias("new_conversions"),

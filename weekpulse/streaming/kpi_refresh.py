@@ -30,6 +30,9 @@ from weekpulse.sources.csv_files import path_exists
 
 EXPORT_TABLES = ("everflow_payouts", "squaredance_spend", "rockerbox_rows", "northbeam_rows")
 
+# Tasks that may write one delivered file into the raw store.
+RAW_WRITERS_PER_FILE = 4
+
 
 class _StoredTables:
     """Tables view over the store: raw exports from the store, lookups as given."""
@@ -102,7 +105,9 @@ class KpiStore:
         touched.distinct().write.mode("overwrite").parquet(self._path("touched", f"batch={batch}"))
         touched = self.spark.read.parquet(self._path("touched", f"batch={batch}"))
         for name, df in exports.items():
-            (df.repartition("campaign", "file_name").write.mode("overwrite")
+            # A salt spreads one very large file over several writers.
+            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(RAW_WRITERS_PER_FILE))
+            (df.repartition("campaign", "file_name", salt).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("campaign", "file_name")
              .parquet(self._path("raw", name)))
         self._refresh(touched)
