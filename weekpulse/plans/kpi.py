@@ -25,6 +25,9 @@ from weekpulse.operators.stats import with_group_stats
 from weekpulse.plans import attribution, spend
 
 JOIN_KEYS = ["campaign", "week_start_date", "week_end_date", "affiliate_id"]
+
+# Type of the report's sums: wide enough for any number of rows.
+TOTAL = "decimal(38,4)"
 MEASURES = attribution.MEASURES
 
 KPI_COLUMNS = ["campaign", "week_name", "week_start_date", "week_end_date", "affiliate_id",
@@ -46,7 +49,7 @@ def kpi_spend_rows(everflow_weekly: DataFrame, squaredance_rows: DataFrame, sett
 def spend_by_affiliate_week(spend_rows: DataFrame) -> DataFrame:
     """One spend row per campaign, week bounds and affiliate: summed spend, smallest name."""
     return (spend_rows.groupBy(*JOIN_KEYS)
-            .agg(F.sum("spend").alias("total_spend"), F.min("affiliate_name").alias("affiliate_name"),
+            .agg(F.sum("spend").cast(TOTAL).alias("total_spend"), F.min("affiliate_name").alias("affiliate_name"),
                  F.min("week_name").alias("week_name")))
 
 
@@ -58,7 +61,7 @@ def attribution_rows(rockerbox_weekly: DataFrame, northbeam_weekly: DataFrame) -
 def attribution_by_affiliate_week(rows: DataFrame) -> DataFrame:
     """Attribution summed per campaign, week and affiliate (grouped on the join keys)."""
     return (rows.groupBy(*JOIN_KEYS)
-            .agg(F.min("week_name").alias("week_name"), *[F.sum(m).alias(m) for m in MEASURES]))
+            .agg(F.min("week_name").alias("week_name"), *[F.sum(m).cast(TOTAL).alias(m) for m in MEASURES]))
 
 
 def combine_kpis(attribution_week: DataFrame, spend_week: DataFrame, traffic_sources: DataFrame) -> DataFrame:
