@@ -15,7 +15,7 @@ MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec"]
 
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_ISO_DATE_OR_TIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 
 
 def _col(c) -> Column:
@@ -29,15 +29,14 @@ def to_day(text) -> Column:
     month 13, hour 25).
     """
     t = _col(text)
-    return (F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
-             .when(t.rlike(_ISO_DATE_TIME),
-                   F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))))
+    # The pattern fixes the layout; the cast then rejects impossible values.
+    return F.when(t.rlike(_ISO_DATE_OR_TIME), t.try_cast("timestamp_ntz").cast("date"))
 
 
 def iso_date(text) -> Column:
     """Strict ISO ``YYYY-MM-DD`` text to a date, NULL otherwise."""
     t = _col(text)
-    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(_ISO_DATE), t.try_cast("date"))
 
 
 def iso_year(day) -> Column:

@@ -6,10 +6,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekpulse.schemas import RAW_TABLES
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan.
+
+    The raw tables are read with their known schema, which spares the
+    footer-reading job that infers it.
+    """
+    reader = spark.read
+    if name in RAW_TABLES:
+        reader = reader.schema(RAW_TABLES[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
