@@ -30,9 +30,6 @@ from weekpulse.sources.csv_files import path_exists
 
 EXPORT_TABLES = ("everflow_payouts", "squaredance_spend", "rockerbox_rows", "northbeam_rows")
 
-# Tasks that may write one delivered file into the raw store.
-RAW_WRITERS_PER_FILE = 4
-
 
 class _StoredTables:
     """Tables view over the store: raw exports from the store, lookups as given."""
@@ -105,9 +102,10 @@ class KpiStore:
         touched.distinct().write.mode("overwrite").parquet(self._path("touched", f"batch={batch}"))
         touched = self.spark.read.parquet(self._path("touched", f"batch={batch}"))
         for name, df in exports.items():
-            # A salt spreads one very large file over several writers.
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(RAW_WRITERS_PER_FILE))
-            (df.repartition("campaign", "file_name", salt).write.mode("overwrite")
+            # Rebalancing groups each file's rows into few writers; adaptive
+            # execution splits a very large file over several and packs small
+            # files together.
+            (df.hint("rebalance", "campaign", "file_name").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("campaign", "file_name")
              .parquet(self._path("raw", name)))
         self._refresh(touched)
@@ -132,7 +130,7 @@ class KpiStore:
             *[F.col(c) if c in ("campaign", "week_name") else F.lit(None).cast(fresh.schema[c].dataType).alias(c)
               for c in kpi.KPI_COLUMNS], F.lit(True).alias("_empty"))
         rows = fresh.withColumn("_empty", F.lit(False)).unionByName(placeholders)
-        (rows.repartition("campaign", "week_name").write.mode("overwrite")
+        (rows.hint("rebalance", "campaign", "week_name").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("campaign", "week_name")
          .parquet(self._path("kpi")))
 
