@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 # Outcome of earlier checks, by the semantic hash of the checked plan, so a
-# dimension table used by several steps of one job is sized once.
-_checked: dict[tuple[int, int], bool] = {}
+# dimension table used by several steps of one job is sized once.  An
+# outcome is trusted for a limited time only, since the table may grow.
+_checked: dict[tuple[int, int], tuple[float, bool]] = {}
+CHECK_VALID_SECONDS = 600
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
@@ -26,6 +30,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     never the result, so it is remembered per plan.
     """
     key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked[key] else df
+    now = time.monotonic()
+    if key not in _checked or now - _checked[key][0] > CHECK_VALID_SECONDS:
+        _checked[key] = (now, df.limit(max_rows + 1).count() <= max_rows)
+    return F.broadcast(df) if _checked[key][1] else df
