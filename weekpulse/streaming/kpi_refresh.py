@@ -96,7 +96,12 @@ class KpiStore:
                    .select(*schemas.RAW_TABLES[name].fieldNames()) for name in EXPORT_TABLES}
         files = {name: df.select("campaign", "file_name").distinct() for name, df in exports.items()}
         # Weeks touched by the new rows and by the earlier versions of re-delivered files.
-        earlier = {name: self._raw(name).join(files[name], ["campaign", "file_name"], "left_semi")
+        # Campaigns of one batch are few (bounded by the campaign settings); listing
+        # them prunes the raw store to those campaigns' partitions.
+        batch_campaigns = {name: [r[0] for r in f.select("campaign").distinct().collect()]
+                           for name, f in files.items()}
+        earlier = {name: self._raw(name).filter(F.col("campaign").isin(batch_campaigns[name]))
+                   .join(files[name], ["campaign", "file_name"], "left_semi")
                    for name in EXPORT_TABLES}
         touched = touched_weeks(exports, self.settings).unionByName(touched_weeks(earlier, self.settings))
         touched.distinct().write.mode("overwrite").parquet(self._path("touched", f"batch={batch}"))
