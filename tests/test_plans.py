@@ -45,3 +45,28 @@ def test_weekly_spend_reads_only_needed_columns(spark, sf001):
     plan = plan_text(jobs.everflow_weekly_spend(spark, sf001))
     scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "payout" in line][0]
     assert "sub1" not in scan
+
+
+def test_kpi_join_reuses_the_aggregates_partitioning(spark, sf001):
+    """Both sides are grouped on exactly the join keys, so no shuffle sits between aggregate and join."""
+    from weekpulse.plans import kpi
+    from weekpulse.sources.tables import Tables
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        kpi.campaign_kpi_report(Tables(spark, sf001)).explain()
+    lines = buf.getvalue().splitlines()
+    joins = [(i, line.index("SortMergeJoin")) for i, line in enumerate(lines) if "SortMergeJoin" in line]
+    assert joins
+    checked = 0
+    for i, col in joins:
+        for j in range(i + 1, len(lines)):
+            if len(lines[j]) <= col or lines[j][col] not in ":+| ":
+                break
+            child = lines[j][col + 3:]
+            if lines[j][col:col + 3] in (":- ", "+- "):
+                assert not child.startswith("Exchange"), child
+                if child.startswith("Sort ["):
+                    assert "Exchange" not in lines[j + 1], lines[j + 1]
+                checked += 1
+    assert checked >= 2
