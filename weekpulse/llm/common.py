@@ -12,12 +12,10 @@ from weekpulse.session import new_run_dir
 # Words are runs of anything but ASCII white space.
 find_words = re.compile(r"[^ \t-\r]+").findall
 
-LOWER_ASCII = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
-
 
 def lower_ascii(text: str) -> str:
     """Lower-case A-Z only; other letters keep their case."""
-    return text.lower() if text.isascii() else text.translate(LOWER_ASCII)
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
 def write_and_read(df: DataFrame, label: str) -> DataFrame:

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekpulse.llm.bloom_language_model import score_texts
+from weekpulse.llm.common import id_remainder
 from weekpulse.llm.decontamination import judge_contamination
 from weekpulse.llm.host_quality import apply_host_quality
+from weekpulse.llm.language_id import identify_languages
 from weekpulse.llm.packing import pack_documents
+from weekpulse.llm.repeated_passages import repeated_passages
 from weekpulse.llm.secret_ledger import report_secrets
 from weekpulse.llm.simhash import near_duplicate_groups
+from weekpulse.llm.text_quality import judge_quality, trusted_documents
+from weekpulse.llm.toxicity import score_toxicity
 from weekpulse.session import new_run_dir
 
 
@@ -39,3 +45,30 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much benchmark text every document holds, and whether it is contaminated."""
     return judge_contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document's text, learned from two thirds of the labelled documents."""
+    return identify_languages(_documents(spark, folder), id_remainder("doc_id", 3) == 1)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document reads, learned from four fifths of the labelled documents."""
+    return score_toxicity(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"),
+                          id_remainder("doc_id", 5) == 0)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The perplexity of every document under a model of the documents labelled as good."""
+    docs = _documents(spark, folder)
+    return judge_quality(docs, trusted_documents(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is, by the word and word-pair counts of four fifths of the documents."""
+    return score_texts(_documents(spark, folder), id_remainder("doc_id", 5) == 1)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several documents."""
+    return repeated_passages(_documents(spark, folder))
