@@ -7,15 +7,11 @@ import os
 import duckdb
 import pytest
 
+from paths import data_root
 from weekpulse.schemas import RAW_TABLES
 from weekpulse.session import build_session
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders (set by the environment)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 def scale_dir(scale: str) -> str:
     return os.path.join(data_root(), scale)
 

@@ -6,7 +6,7 @@ import os
 
 from weekpulse.__main__ import job_names, main
 
-from conftest import data_root
+from paths import data_root
 
 
 def test_list_names_every_job(capsys):

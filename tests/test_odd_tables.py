@@ -12,7 +12,7 @@ from weekpulse import jobs
 from weekpulse.schemas import RAW_TABLES
 
 from compare import assert_same_rows
-from conftest import data_root
+from paths import data_root
 from test_report_jobs import CASES as REPORT_CASES
 from test_weekly_jobs import CASES as WEEKLY_CASES
 

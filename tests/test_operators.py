@@ -116,8 +116,8 @@ def test_peer_outliers(spark):
 
 
 # A small week of channel figures (made up for the test) with the expected picks.
-CHANNEL_WEEK = [("Google", 11, 47), ("Meta", 2, 59), ("TikTok", -1, 128), ("Affiliate", 17, 20),
-                ("Display", 10, 57), ("Native", 9, 54), ("Pinterest", -9, 94)]
+CHANNEL_WEEK = [("Radio", 31, 12), ("Podcast", 24, 15), ("Billboard", -18, 240), ("Leaflet", -33, 205),
+                ("Cinema", 5, 77), ("Kiosk", 8, 81)]
 
 
 def channel_table(spark, rows):
@@ -129,10 +129,10 @@ def channel_table(spark, rows):
 def test_channel_digest_picks(spark):
     cw = channel_table(spark, [(3, "Old", 99, 1)] + [(4, c, r, n) for c, r, n in CHANNEL_WEEK])
     got = {(r.metric, r.side, r["rank"]): r.channel for r in channels.channel_digest(cw).collect()}
-    assert got == {("wow_revenue_change", "top", 1): "Affiliate", ("wow_revenue_change", "top", 2): "Google",
-                   ("wow_revenue_change", "bottom", 1): "Pinterest", ("wow_revenue_change", "bottom", 2): "TikTok",
-                   ("ncac", "top", 1): "Affiliate", ("ncac", "top", 2): "Google",
-                   ("ncac", "bottom", 1): "TikTok", ("ncac", "bottom", 2): "Pinterest"}
+    assert got == {("wow_revenue_change", "top", 1): "Radio", ("wow_revenue_change", "top", 2): "Podcast",
+                   ("wow_revenue_change", "bottom", 1): "Leaflet", ("wow_revenue_change", "bottom", 2): "Billboard",
+                   ("ncac", "top", 1): "Radio", ("ncac", "top", 2): "Podcast",
+                   ("ncac", "bottom", 1): "Billboard", ("ncac", "bottom", 2): "Leaflet"}
 
 
 def test_digest_with_three_channels_has_short_bottom(spark):
@@ -147,7 +147,7 @@ def test_digest_message_is_short_and_names_every_pick(spark):
     picks = channels.channel_digest(cw)
     message = channels.digest_messages(picks, cw).first().message
     assert len(message.split()) < 150
-    for name in ("Affiliate", "Google", "Pinterest", "TikTok"):
+    for name in ("Radio", "Podcast", "Leaflet", "Billboard"):
         assert name in message
 
 

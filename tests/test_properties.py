@@ -13,7 +13,7 @@ from weekpulse.plans import attribution, kpi
 from weekpulse.sources.tables import Tables
 
 from compare import spark_rows
-from conftest import data_root
+from paths import data_root
 
 
 class Reshuffled:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from weekpulse import schemas
 from weekpulse.plans import kpi, loaders, spend
+from pyspark.sql import types as T
+
 from weekpulse.sources import catalog, csv_files, jdbc
 from weekpulse.streaming import kpi_refresh, weekly_streams
 
@@ -48,13 +50,13 @@ def test_export_tree_binds_columns_by_header(spark, tmp_path):
 def test_channel_sheet_loads_by_name_ignoring_case(spark, tmp_path):
     header = "CHANNEL,week,Spend,nCAC,cac,wow_revenue_change,WoW_nCAC_Change,All_Customers,New_Customers," \
              "AOV_For_All_Customers,AOV_For_New_Customers,Revenue_From_All_Customers,Revenue_From_New_Customers"
-    write(str(tmp_path / "cw" / "part1.csv"), header + "\nMeta,4,201.57,59,55,2,-4,367,344,125,95,326.8,45.875\n"
-                                                       "TikTok,4,n/a,,46,-1,-4,741,269,58,92,247.48,42.978\n")
+    write(str(tmp_path / "cw" / "part1.csv"), header + "\nRadio,4,1050.25,21,18,3,-6,58,50,40,36,2320,1800\n"
+                                                       "Kiosk,4,n/a,,33,-7,9,12,8,22,25,264,200\n")
     df = loaders.load_channel_sheet(spark, str(tmp_path / "cw" / "*.csv"), "cw_sheet_test", str(tmp_path / "tbl"))
     assert df.schema == schemas.CHANNEL_WEEKS
     rows = {r.channel: r for r in spark.table("cw_sheet_test").collect()}
-    assert rows["Meta"].spend == D("201.5700") and rows["Meta"].ncac == D("59")
-    assert rows["TikTok"].spend is None and rows["TikTok"].ncac is None and rows["TikTok"].week == 4
+    assert rows["Radio"].spend == D("1050.2500") and rows["Radio"].ncac == D("21")
+    assert rows["Kiosk"].spend is None and rows["Kiosk"].ncac is None and rows["Kiosk"].week == 4
 
 
 def test_readonly_sql_guard(spark):
@@ -149,3 +151,31 @@ def test_kpi_store_clears_a_week_left_without_rows(spark, tmp_path):
     store.apply(2, {"northbeam_rows": nb.filter(F.col("campaign_id") == "99")})
     assert store.table().filter(F.col("campaign") == "zenith").count() == 0
     assert store.table().filter(F.col("campaign") == "acme").count() == 5
+
+
+def test_no_row_is_lost_to_a_files_layout(spark, tmp_path):
+    extra = ",".join(f"x{i}" for i in range(40))
+    folder = str(tmp_path / "layouts")
+    write(f"{folder}/a.csv", f"{extra},b,a\n{'z,' * 40}two,1\n")
+    write(f"{folder}/b.csv", "a\n3\n")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    read = csv_files.read_csv(spark, f"{folder}/*.csv", schema, optional=("b",))
+    assert sorted(map(tuple, read.collect())) == [(1, "two"), (3, None)]
+    with pytest.raises(ValueError, match="b.csv"):
+        csv_files.read_csv(spark, f"{folder}/*.csv", schema)
+    untyped = csv_files.read_csv(spark, f"{folder}/*.csv")
+    assert dict(untyped.dtypes)["a"] == "int" and sorted(r.a for r in untyped.collect()) == [1, 3]
+
+
+def test_campaign_csv_keeps_outer_blanks(spark, tmp_path):
+    csv_files.write_campaign_csv(spark.createDataFrame([("acme", " Belt ")], "campaign string, name string"), str(tmp_path / "out"))
+    text = "".join(p.read_text() for p in (tmp_path / "out" / "campaign=acme").glob("part-*"))
+    assert text.splitlines()[1].strip('"') == " Belt "
+
+
+def test_failed_overwrite_keeps_the_old_table(spark, tmp_path):
+    catalog.save_table(spark.createDataFrame([(1,)], "n int"), "kept_table", str(tmp_path / "kept"))
+    broken = spark.createDataFrame([(1,)], "n int").selectExpr("raise_error('stop') AS n")
+    with pytest.raises(Exception, match="stop"):
+        catalog.save_table(broken, "kept_table", str(tmp_path / "kept"))
+    assert spark.table("kept_table").collect()[0].n == 1

@@ -82,11 +82,11 @@ class KpiStore:
         path = self._path("applied")
         if not path_exists(self.spark, path):
             return set()
-        return {r[0] for r in self.spark.read.parquet(path).select("batch").distinct().collect()}
+        return {r[0] for r in self.applied_files().select("batch").distinct().collect()}
 
     def applied_files(self) -> DataFrame:
         """(batch, source table, campaign, file_name) of every applied file."""
-        return self.spark.read.parquet(self._path("applied"))
+        return self.spark.read.schema("source string, campaign string, file_name string, batch int").parquet(self._path("applied"))
 
     def apply(self, batch: int, exports: dict[str, DataFrame]) -> bool:
         """Apply one batch of whole export files; returns False when it was applied before."""
@@ -104,8 +104,11 @@ class KpiStore:
                    .join(files[name], ["campaign", "file_name"], "left_semi")
                    for name in EXPORT_TABLES}
         touched = touched_weeks(exports, self.settings).unionByName(touched_weeks(earlier, self.settings))
-        touched.distinct().write.mode("overwrite").parquet(self._path("touched", f"batch={batch}"))
-        touched = self.spark.read.parquet(self._path("touched", f"batch={batch}"))
+        recorded = self._path("touched", f"batch={batch}")
+        # A run that stopped later has replaced the earlier versions; only its complete record still knows their weeks.
+        if not path_exists(self.spark, f"{recorded}/_SUCCESS"):
+            touched.distinct().write.mode("overwrite").parquet(recorded)
+        touched = self.spark.read.schema(touched.schema).parquet(recorded)
         for name, df in exports.items():
             # Rebalancing groups each file's rows into few writers; adaptive
             # execution splits a very large file over several and packs small
