@@ -34,7 +34,10 @@ def tier_affiliate_id(tier3) -> Column:
 
 def json_medium(platform) -> Column:
     """Top-level JSON field ``medium`` as text (a number gives its digits); NULL if absent or not JSON."""
-    return F.get_json_object(_col(platform), "$.medium")
+    text = _col(platform)
+    # get_json_object also takes single quotes and text after the closing brace, which are not JSON.
+    is_json = F.try_parse_json(text).isNotNull() & text.rlike(r"(?s)\}\s*$")
+    return F.when(is_json, F.get_json_object(text, "$.medium"))
 
 
 def resolve_affiliate_id(campaign_id, platform, numbers) -> Column:

@@ -90,7 +90,7 @@ def northbeam_classified_rows(raw: DataFrame, settings: DataFrame) -> DataFrame:
     resolved = (F.col("_matches") & F.col("_candidate").isNotNull()
                 & not_placeholder_id("_candidate", "network_platform", ids.UNEXPANDED_AFFILIATE_MACRO))
     return rows.select(
-        "campaign", "file_name", "campaign_id", "platform",
+        "campaign", "file_name", "date", "campaign_id", "platform",
         dates.to_day("date").alias("day"),
         outcome.alias("outcome"),
         F.when(resolved, F.col("_candidate")).alias("affiliate_id"),

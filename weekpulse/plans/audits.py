@@ -69,7 +69,7 @@ def quarantined_rows(tables) -> DataFrame:
     classified = attribution.northbeam_classified_rows(nb, s)
     bad_nb = classified.filter(F.col("outcome") == "bad_platform").select(
         F.lit("northbeam").alias("source"), "campaign", "file_name", F.lit("bad_platform").alias("reason"),
-        F.to_json(F.struct("campaign", "file_name", "campaign_id", "platform")).alias("row"))
+        F.to_json(F.struct(*nb.columns)).alias("row"))
     return bad_ef.unionByName(bad_sd).unionByName(bad_nb)
 
 
@@ -80,21 +80,15 @@ def bad_row_quarantine(tables) -> DataFrame:
 
 
 def exact_repeats(df: DataFrame) -> DataFrame:
-    """Distinct row values of ``df`` occurring more than once, with their count ``_n`` (NULLs equal).
-
-    A first pass shuffles only (campaign, file_name, 64-bit row hash) to find
-    candidate hashes seen twice; only rows with a candidate hash - the
-    repeats plus rare collisions - are then grouped on all their columns,
-    which settles equality exactly.  Long text columns are therefore never
-    shuffled for the bulk of unique rows.  Both passes are partial + final
-    aggregates, so a hot repeated row never gathers in one task.
+    """(campaign, file_name, _n) for each row value of ``df`` that occurs ``_n`` > 1 times (NULLs equal).
+
+    Rows are compared by the SHA-256 of their JSON form, so one scan is enough
+    and long text is never shuffled; a hot repeated row is counted before the
+    shuffle.
     """
-    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
-    keys = ["campaign", "file_name", "_h"]
-    candidates = (hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-                  .filter(F.col("_c") > 1).select(*keys))
-    suspects = hashed.join(candidates, keys, "left_semi").drop("_h")
-    return suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    row = F.sha2(F.to_json(F.struct(*df.columns)), 256)
+    return (df.groupBy("campaign", "file_name", row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") > 1).select("campaign", "file_name", "_n"))
 
 
 def duplicate_export_rows(tables) -> DataFrame:
