@@ -200,3 +200,12 @@ def test_ncac_quantiles_rank_is_close(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n), key
+
+
+def test_weekly_message_has_a_line_per_pick(spark):
+    cw = channel_table(spark, [(4, c, r, n) for c, r, n in CHANNEL_WEEK] + [(5, "Quiet", None, None)])
+    got = {r.week: r.message.split("\n") for r in channels.weekly_digest_lines(cw).collect()}
+    assert [line.split(":")[0] for line in got[4][1:]] == ["Radio", "Podcast", "Leaflet", "Billboard"] + \
+        ["Radio", "Podcast", "Billboard", "Leaflet"]
+    assert got[4][1] == "Radio: 31.00 revenue change, 12.00 cost per new customer" and len(" ".join(got[4]).split()) < 150
+    assert len(got[5]) == 1

@@ -227,6 +227,11 @@ def channel_digest_history(spark: SparkSession, folder: str) -> DataFrame:
     return channels.channel_digest_history(Tables(spark, folder).channel_weeks)
 
 
+def weekly_channel_digest_message(spark: SparkSession, folder: str) -> DataFrame:
+    """The chat message about every week's best and worst channels."""
+    return channels.weekly_digest_lines(Tables(spark, folder).channel_weeks)
+
+
 def channel_metric_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Every channel's rank per week and metric."""
     return channels.channel_metric_ranks(Tables(spark, folder).channel_weeks)

@@ -171,6 +171,40 @@ def digest_messages(picks: DataFrame, cw: DataFrame) -> DataFrame:
                         .alias("message"))
 
 
+# What a message may add to a pick, in order of interest: column and wording.
+DIGEST_FIGURES = {
+    "revenue_from_all_customers": "revenue", "new_customers": "new customers", "spend": "spend",
+    "all_customers": "customers", "ncac": "cost per new customer", "cac": "cost per customer",
+    "revenue_from_new_customers": "revenue from new customers", "wow_revenue_change": "revenue change",
+    "wow_ncac_change": "change in cost per new customer", "aov_for_all_customers": "average order",
+    "aov_for_new_customers": "average first order",
+}
+
+
+def weekly_digest_lines(cw: DataFrame) -> DataFrame:
+    """One plain-text message per week with a line for each digest pick.
+
+    A line holds the channel, the value it was picked for and the first other
+    figure that the channel has that week.  A week without picks still has its
+    opening line.
+    """
+    def figure(column: str):
+        return F.concat(F.col(column).cast("decimal(38,2)").cast("string"), F.lit(f" {DIGEST_FIGURES[column]}"))
+
+    def line(column: str):
+        others = F.coalesce(*(F.concat(F.lit(", "), figure(c)) for c in DIGEST_FIGURES if c != column), F.lit(""))
+        return F.concat(F.regexp_replace("channel", r"[\r\n]", " "), F.lit(": "), figure(column), others)
+
+    picks = channel_digest_history(cw).select("week", "metric", "side", "rank", "channel")
+    revenue = F.col("metric") == "wow_revenue_change"
+    lines = (picks.join(cw, ["week", "channel"]).groupBy("week").agg(F.array_sort(F.collect_list(F.struct(
+        (~revenue).alias("second"), (F.col("side") != "top").alias("worst"), "rank",
+        F.when(revenue, line("wow_revenue_change")).otherwise(line("ncac")).alias("text")))).alias("lines")))
+    opening = F.concat(F.lit("Best and worst channels of week "), F.col("week").cast("string"))
+    return cw.select("week").distinct().join(lines, "week", "left").select(
+        "week", F.concat_ws("\n", opening, F.transform("lines", lambda x: x["text"])).alias("message"))
+
+
 def weekly_report_narrative(cw: DataFrame) -> DataFrame:
     """Analysis, budget advice and a chat summary for every week, as plain text.
 
