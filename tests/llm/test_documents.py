@@ -95,9 +95,10 @@ def test_ledger_scans_each_blob_and_rule_version_once(spark):
 
 
 def test_masking_replaces_only_the_secrets(spark):
-    docs = documents(spark, ["é token=abcdef12 end", "clean", None])  # made-up credential
+    # Made-up credentials; the last text holds two side by side, of which one is found by two rules.
+    docs = documents(spark, ["é token=abcdef12 end", "clean", None, "𝒳 secret=" + "0f" * 12 + " AKIA" + "B2" * 10])
     got = by_id(secret_ledger.mask_secrets(docs, new_run_dir(spark, "ledger")))
-    assert [got[i]["text"] for i in range(3)] == ["é [SECRET] end", "clean", None]
+    assert [got[i]["text"] for i in range(4)] == ["é [SECRET] end", "clean", None, "𝒳 [SECRET] [SECRET]"]
     assert list(got[0].asDict()) == docs.columns
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -112,22 +111,20 @@ def report_secrets(docs: DataFrame, ledger: str) -> DataFrame:
                         spans_as_text("secret_spans").alias("spans"))
 
 
-def mask_spans(text: str, spans: list[dict]) -> str:
+def without_spans(text: str, spans: str) -> Column:
     """``text`` with each span, or run of overlapping spans, replaced by ``[SECRET]``."""
-    parts, at = [], 0
-    for span in spans:
-        if span["start"] >= at:
-            parts += [text[at:span["start"]], "[SECRET]"]
-        at = max(at, span["end"])
-    return "".join(parts) + text[at:]
+    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
 
+    def replace(found: Column, span: Column) -> Column:
+        clean = F.substring(text, found.at + 1, span.start - found.at)
+        done = F.when(span.start >= found.at, F.concat(found.done, clean, F.lit("[SECRET]"))).otherwise(found.done)
+        return F.struct(done.alias("done"), F.greatest(found.at, span.end).alias("at"))
 
-def _mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    return pd.Series([text and mask_spans(text, found) for text, found in zip(texts, spans)], dtype=object)
+    return F.aggregate(spans, start, replace, lambda found: F.concat(found.done, F.substring(text, found.at + 1, F.length(text))))
 
 
 def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     """``docs`` with every secret replaced by ``[SECRET]``; texts without secrets are untouched."""
     found = secrets_of(docs, ledger)
-    return found.withColumn("text", F.when(F.size("secret_spans") > 0, F.pandas_udf(_mask, "string")("text", "secret_spans"))
-                            .otherwise(F.col("text"))).select(*docs.columns)
+    masked = F.when(F.size("secret_spans") > 0, without_spans("text", "secret_spans")).otherwise(F.col("text"))
+    return found.withColumn("text", masked).select(*docs.columns)
