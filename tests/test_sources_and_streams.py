@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from weekpulse import schemas
-from weekpulse.plans import kpi, loaders, spend
+from weekpulse.plans import kpi, loaders, publish, spend
 from pyspark.sql import types as T
 
 from weekpulse.sources import catalog, csv_files, jdbc
@@ -153,6 +153,38 @@ def test_kpi_store_clears_a_week_left_without_rows(spark, tmp_path):
     assert store.table().filter(F.col("campaign") == "acme").count() == 5
 
 
+def test_kpi_store_reruns_a_stopped_batch(spark, tmp_path, monkeypatch):
+    t = FixtureTables(spark)
+    store = kpi_refresh.KpiStore(spark, str(tmp_path / "store"), t.campaign_settings, t.traffic_sources)
+    os.makedirs(tmp_path / "store" / "applied" / "batch=1")  # what a stop during the first record leaves
+    assert store.apply(1, {n: t.table(n) for n in kpi_refresh.EXPORT_TABLES})
+    fewer = {"northbeam_rows": t.northbeam_rows.filter(F.col("campaign_id") == "99")}
+
+    def stop(touched):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "_refresh", stop)
+        with pytest.raises(InterruptedError):
+            store.apply(2, fewer)
+    assert store.apply(2, fewer)
+    assert store.table().filter(F.col("campaign") == "zenith").count() == 0
+
+
+def test_date_range_ledger_names_the_files_left_out(spark, tmp_path):
+    settings = spark.createDataFrame([("acme", "2024-07-01", 39)], "campaign string, start string, calendar_weeks int").selectExpr(
+        "campaign", "CAST(start AS date) AS calendar_start", "calendar_weeks")
+    rows = [("acme", "Dec30_Jan5.csv", "7", "Alpha (7) (2)", D("2.5")), ("acme", "Jul1_Jul7.csv", "8", None, None),
+            ("acme", "Jul1_Jul7.csv", "9", "Zero", D(0)), ("acme", "Feb30_Mar5.csv", "7", "Alpha", D(1)),
+            ("acme", "final.csv", "7", "Alpha", D(1))]
+    exports = spark.createDataFrame(rows, "campaign string, file_name string, affiliate_id string, affiliate_name string, money decimal(18,4)")
+    ledger = publish.publish_date_range_ledger(spark, exports, settings, str(tmp_path), "date_range_test")
+    assert [(str(r.week_start_date), str(r.week_end_date), r.iso_year, r.iso_week, r.affiliate_name, r.spend)
+            for r in sorted(ledger.collect(), key=lambda r: r.week_start_date)] == [
+        ("2024-07-01", "2024-07-07", 2024, 27, None, None), ("2024-12-30", "2025-01-05", 2025, 1, "Alpha", D("2.5"))]
+    assert {r.file_name for r in spark.read.parquet(str(tmp_path / "left_out_files")).collect()} == {"Feb30_Mar5.csv", "final.csv"}
+
+
 def test_no_row_is_lost_to_a_files_layout(spark, tmp_path):
     extra = ",".join(f"x{i}" for i in range(40))
     folder = str(tmp_path / "layouts")

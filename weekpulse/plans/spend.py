@@ -67,7 +67,9 @@ def squaredance_spend_rows(raw: DataFrame, settings: DataFrame) -> DataFrame:
     row (repeats and second downloads kept); rows whose file name does not
     parse are dropped.
     """
-    return (raw.join(squaredance_file_weeks(raw, settings), ["campaign", "file_name"], "inner")
+    starts = broadcast_if_small(settings.select("campaign", "calendar_start"))
+    return (dates.with_numbered_week_name(raw.join(starts, "campaign"), "file_name", "calendar_start")
+            .filter(F.col("week_name").isNotNull())
             .select("campaign", "file_name", "week_name", "week_start_date", "week_end_date",
                     "affiliate_id", "affiliate_name",
                     F.lit("Squaredance").alias("affiliate_network_platform"),

@@ -37,9 +37,9 @@ def build_session(master: str | None = None, app_name: str = "weekpulse",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
-    Uses ``spark.checkpoint.dir`` as configured for the session.  Only when it
-    is unset (a local run) is a fresh local folder created and registered as
-    the checkpoint folder.
+    Uses ``spark.checkpoint.dir`` as configured for the session.  When it is
+    unset, a local run gets a fresh local folder, registered as the checkpoint
+    folder; on a cluster it is an error, since the machines share no such folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="weekpulse-")
     sc.setCheckpointDir(local)
     return local
