@@ -1,8 +1,8 @@
 """Ready-to-run weekly jobs: each takes a session and the folder holding the raw tables.
 
 Every function reads the Parquet tables it needs from ``folder`` (one
-``<name>.parquet`` per table) and returns the job's result as a lazy
-DataFrame; nothing is collected to the driver.
+``<name>.parquet`` per table) and returns the job's result as a DataFrame.  Most
+are lazy; jobs that publish, rank or reuse a table write it when they are called.
 """
 
 from __future__ import annotations
