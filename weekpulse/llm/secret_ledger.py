@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekpulse.llm.common import write_and_read
+
 
 def _either_case(word: str) -> str:
     return "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in word)
@@ -88,13 +90,16 @@ def scan_unseen(docs: DataFrame, ledger: str, rule_version: str = RULE_VERSION)
      .withColumn("rule_version", F.lit(rule_version)).write.mode("append").parquet(ledger))
 
 
-def secrets_of(docs: DataFrame, ledger: str, rule_version: str = RULE_VERSION) -> DataFrame:
-    """``docs`` with ``secret_spans``, the findings of each row's text; scans what the ledger lacks first."""
+def secrets_of(docs: DataFrame, ledger: str, columns: list[str], rule_version: str = RULE_VERSION) -> DataFrame:
+    """For every row its ``columns`` as the struct ``doc`` and the ``spans`` found in its text; scans what the ledger lacks first.
+
+    Most texts hold no secret, so the findings are written apart: their size is
+    then known to the join, which need not shuffle the rows while they are few.
+    """
     scan_unseen(docs, ledger, rule_version)
-    found = (read_ledger(docs, ledger, rule_version).where(F.size("spans") > 0)
-             .select(F.col("blob").alias("secret_blob"), F.col("spans").alias("secret_spans")))
-    return (docs.join(found, blob_of("text") == F.col("secret_blob"), "left").drop("secret_blob")
-            .withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(SPANS))))
+    found = write_and_read(read_ledger(docs, ledger, rule_version).where(F.size("spans") > 0), "found-secrets")
+    return (docs.select(F.struct(*columns).alias("doc"), blob_of("text").alias("blob")).join(found, "blob", "left")
+            .select("doc", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))
 
 
 def spans_as_text(spans: str | Column) -> Column:
@@ -104,11 +109,11 @@ def spans_as_text(spans: str | Column) -> Column:
 
 def report_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     """Per document the number of findings of each base kind, their digest and all spans."""
-    found = secrets_of(docs.select("doc_id", "text"), ledger)
-    count = lambda kind: F.size(F.filter("secret_spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
-    base = F.filter("secret_spans", lambda s: s.kind.isin(*BASE_KINDS))
-    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(spans_as_text(base), 256).alias("base_sha256"),
-                        spans_as_text("secret_spans").alias("spans"))
+    found = secrets_of(docs, ledger, ["doc_id"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS))
+    return found.select("doc.doc_id", *map(count, BASE_KINDS), F.sha2(spans_as_text(base), 256).alias("base_sha256"),
+                        spans_as_text("spans").alias("spans"))
 
 
 def without_spans(text: str, spans: str) -> Column:
@@ -125,6 +130,6 @@ def without_spans(text: str, spans: str) -> Column:
 
 def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     """``docs`` with every secret replaced by ``[SECRET]``; texts without secrets are untouched."""
-    found = secrets_of(docs, ledger)
-    masked = F.when(F.size("secret_spans") > 0, without_spans("text", "secret_spans")).otherwise(F.col("text"))
-    return found.withColumn("text", masked).select(*docs.columns)
+    masked = F.when(F.size("spans") > 0, without_spans("doc.text", "spans")).otherwise(F.col("doc.text"))
+    return secrets_of(docs, ledger, docs.columns).select(
+        *((masked if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns))
