@@ -42,7 +42,7 @@ class ChunkIds(dict):
     than running whole texts through the tokenizer and gives the same ids.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 500_000):
+    def __init__(self, tokenizer_file: str, most: int = 200_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
