@@ -100,9 +100,14 @@ def test_passages_match_plain_search(spark):
     texts = [prose(vocabulary, 90) for _ in range(6)]
     texts = [texts[0] + " " + shared + " " + texts[1], shared, texts[2] + " " + shared, texts[3] + " " + short, short + " " + texts[4],
              texts[5] + " x " + texts[5], prose(vocabulary, 400), None, "", texts[0] + " " + shared]
+    # Long passages between common lines of 40 words, of which one copy has an edited word next to the passage.
+    opening, closing = prose(vocabulary, 40), prose(vocabulary, 40)
+    texts += [prose(vocabulary, 30) + " " + opening, closing + " " + prose(vocabulary, 30)]
+    for passage in [prose(vocabulary, 358) for _ in range(8)]:
+        texts += [f"{opening} {passage} {closing}", f"{opening.rsplit(' ', 1)[0]} x {passage} y {closing.split(' ', 1)[1]}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {}
-    for row in repeated_passages.repeated_passages(docs).collect():
+    got, passages = {}, repeated_passages.repeated_passages(docs).collect()
+    for row in passages:
         got.setdefault(row["doc_id"], set()).update(range(row["start_word"], row["end_word"]))
     words = [(t or "").split() for t in texts]
     where = {}
@@ -111,6 +116,7 @@ def test_passages_match_plain_search(spark):
             where.setdefault(tuple(text[k:k + 50]), set()).add(i)
     want = {i: {k + j for k in range(len(t) - 49) if len(where[tuple(t[k:k + 50])]) > 1 for j in range(50)} for i, t in enumerate(words)}
     assert got == {i: hit for i, hit in want.items() if hit}
+    assert len(passages) == sum(k - 1 not in hit for hit in want.values() for k in hit)
 
 
 def test_empty_tables(corpus):
