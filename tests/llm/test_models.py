@@ -65,6 +65,15 @@ def test_toxic_words_are_learned(spark):
     assert {r["score"] for r in toxicity.score_toxicity(docs, labels.where("toxic = 2"), F.lit(False)).collect()} == {0.0}
 
 
+def test_rare_toxic_words_need_no_fixed_share_of_toxic_texts(spark):
+    # Made-up texts: one insult in 8 of 500 toxic texts, and a rare word that both kinds have equally often.
+    vocabulary = [a + b for a in "abcdefghij" for b in "klmnopqrst"]
+    texts = [(int(i < 500), prose(vocabulary, 12) + " dunderhead" * (i < 8) + " teapot" * (i % 60 == 0)) for i in range(2000)]
+    toxic, ordinary = toxicity.train_dictionaries(spark.createDataFrame(texts, "toxic int, text string"))
+    assert b" dunderhead " in toxic and b"dunderhead" not in ordinary
+    assert toxic.count(b" teapot ") == ordinary.count(b" teapot ") == 1
+
+
 @pytest.mark.parametrize("frequent_words", [300_000, 4])
 def test_word_scores_are_exact_and_pairs_add_to_them(spark, frequent_words):
     texts = [" ".join(w for _ in range(30) for w in ("Alpha beta", "gamma delta")[rng.integers(2)].split()) for _ in range(40)]

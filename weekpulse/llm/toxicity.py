@@ -2,8 +2,8 @@
 
 One dictionary is trained on ordinary text, the other on toxic text.  Toxic text
 is mostly made of ordinary words too, so both dictionaries hold the same common
-words in the same places, and the toxic one also holds the words that recur in
-toxic texts and hardly anywhere else.  Each window of a text is compressed with
+words in the same places, and the toxic one also holds every word that toxic
+texts have more often than chance explains.  Each window of a text is compressed with
 both; where the toxic dictionary saves bytes, the window reads like toxic text.
 A logistic curve, fitted on labelled texts, turns a text's savings into a score.
 
@@ -58,13 +58,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_toxic: int, most_or
     return docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id").dropDuplicates(["text", "toxic"]), sizes
 
 
-def train_dictionaries(sample: DataFrame, common_words: int = 3000, toxic_words: int = 1000,
-                       least_texts: int = 5, least_ratio: float = 54.0) -> tuple[bytes, bytes]:
+def train_dictionaries(sample: DataFrame, common_words: int = 3000, least_texts: int = 5) -> tuple[bytes, bytes]:
     """The toxic and the ordinary dictionary from texts with a ``toxic`` label.
 
-    A word is toxic if it occurs in ``least_texts`` toxic texts and its share of
-    them is ``least_ratio`` times its share of ordinary texts, to which a small
-    floor is added so that rare words need support.
+    A word is toxic if it occurs in ``least_texts`` toxic texts and in more of them
+    than a word spread evenly over all texts would.  The test (Chernoff's bound of
+    the binomial tail) is so strict that chance adds less than one word in all.  It
+    looks at counts, so with more labels the words of smaller languages pass too.
     """
     texts = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     words = (sample.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
@@ -72,9 +72,12 @@ def train_dictionaries(sample: DataFrame, common_words: int = 3000, toxic_words:
              .agg(F.count_if(F.col("toxic") == 1).alias("in_toxic"), F.count_if(F.col("toxic") == 0).alias("in_ordinary"))
              .persist())
     common = words.where("in_ordinary > 0").orderBy(F.desc("in_ordinary"), "word").limit(common_words).collect()
-    ratio = (F.col("in_toxic") / texts.get(1, 1)) / (F.col("in_ordinary") / texts.get(0, 1) + 0.00034)
-    typical = (words.where((F.col("in_toxic") >= least_texts) & (ratio > least_ratio))
-               .orderBy(F.desc("in_toxic"), "word").limit(toxic_words).collect())
+    toxic_share = texts.get(1, 1) / (texts.get(1, 1) + texts.get(0, 1))
+    toxic, ordinary = F.col("in_toxic"), F.col("in_ordinary")
+    surprise = (toxic * F.log(toxic / ((toxic + ordinary) * toxic_share))
+                + F.when(ordinary > 0, ordinary * F.log(ordinary / ((toxic + ordinary) * (1 - toxic_share)))).otherwise(0.0))
+    typical = (words.where((toxic >= least_texts) & (toxic > (toxic + ordinary) * toxic_share) & (surprise > float(np.log(max(words.count(), 1)))))
+               .orderBy(F.desc("in_toxic"), "word").collect())
     words.unpersist()
     # Later content wins in a dictionary, so the most frequent words come last.
     join = lambda rows: " ".join(["", *(row["word"] for row in reversed(rows)), ""]).encode()
