@@ -21,9 +21,9 @@ from weekpulse.llm.text_quality import judge_quality, trusted_documents
 from weekpulse.session import new_run_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` whose id is not in ``rejected``, which is written first so that its size is known to the join."""
-    return docs.join(write_and_read(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` whose ``key`` is not in ``rejected``, which is written first so that its size is known to the join."""
+    return docs.join(write_and_read(rejected.select(key), "rejected"), key, "left_anti").select(*docs.columns)
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +33,14 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id <> component_id"))
+    """Keep one row of every group of near duplicates: one with the smallest id, or with none if no row has an id."""
+    # Ids may be repeated or null, so rows get a key of their own; once written, it stays the same.
+    rows = write_and_read(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    members = write_and_read(groups.select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row"), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return _without(rows, members.join(kept, "_row", "left_anti"), "_row").drop("_row")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

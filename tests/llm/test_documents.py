@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from weekpulse.llm import decontamination, host_quality, packing, secret_ledger, simhash
 from weekpulse.session import new_run_dir
 
@@ -127,6 +128,15 @@ def plain_groups(prints):
     return group
 
 
+def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+    a, b, c = prose(200), prose(200), prose(200)
+    rows = [(4, a), (4, a), (None, a), (3, a), (3, a), (None, b), (None, b), (2, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(3, a), (None, b), (2, c)])
+
+
 def test_links_lose_nothing_among_chained_fingerprints(spark):
     prints = [int(p) for p in rng.integers(0, 1 << 63, 40)]
     for p in list(prints):
