@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weekpulse.llm.bloom_language_model import score_texts
+from weekpulse.llm.centroid_clusters import cluster_vectors
 from weekpulse.llm.common import id_remainder
 from weekpulse.llm.decontamination import judge_contamination
 from weekpulse.llm.host_quality import apply_host_quality
 from weekpulse.llm.language_id import identify_languages
+from weekpulse.llm.licence_scan import report_licences
 from weekpulse.llm.packing import pack_documents
 from weekpulse.llm.repeated_passages import repeated_passages
 from weekpulse.llm.secret_ledger import report_secrets
 from weekpulse.llm.simhash import near_duplicate_groups
+from weekpulse.llm.source_divergence import source_divergence
 from weekpulse.llm.text_quality import judge_quality, trusted_documents
 from weekpulse.llm.toxicity import score_toxicity
 from weekpulse.session import new_run_dir
@@ -72,3 +75,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that stand in several documents."""
     return repeated_passages(_documents(spark, folder))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return source_divergence(_documents(spark, folder))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return report_licences(_documents(spark, folder))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding vector, and how far it lies from its centroid."""
+    return cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
