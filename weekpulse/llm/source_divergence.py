@@ -5,8 +5,8 @@ whole, gives every term of the language a share: its smoothed part of all term
 occurrences, in billionths.  Two groups differ by the sum of (p - q)^2 / q over
 all terms; a term sets a group apart from its language by the same measure.
 
-Terms are counted by Spark and kept as one row per language and term, with its
-count in each source.  A group's most telling terms are found by dominance: a
+Tasks count the terms of what they read before anything is shuffled.  The counts
+end as one row per language and term, with its count in each source.  A group's most telling terms are found by dominance: a
 term that stands more often in the group, less often in the language and earlier
 in order is never worse, whatever the totals.  So every task keeps only the terms
 that fewer than k others dominate, and only those are ranked exactly.
@@ -19,7 +19,6 @@ an empty table gives an empty report.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,26 +31,53 @@ from pyspark.sql import functions as F
 from weekpulse.llm.common import write_and_read
 
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+GROUP_TERM = ["lang", "source", "term"]
+SLICE = 5000
+MOST_COUNTED = 1_500_000
 CELLS = 2_000_000
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
-    """Occurrences and documents of every term in every group; a group's texts without terms give a null term."""
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    terms = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")),
-                        F.array_remove(F.split(text, BETWEEN_TERMS), "").alias("terms"))
-    once = F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("count"), F.lit(1).alias("docs")))
-    each = F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("count"), F.lit(0).alias("docs")))
-    return (terms.select("lang", "source", F.explode_outer(F.concat(each, once)).alias("t"))
-            .groupBy("lang", "source", F.col("t.term").alias("term"))
-            .agg(F.sum("t.count").alias("count"), F.sum("t.docs").alias("docs")))
+def groups_of(docs: DataFrame) -> DataFrame:
+    return docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")), "text")
 
 
-def kept_terms(counts: DataFrame, least_documents: int) -> DataFrame:
-    """The terms of each language that stand in enough of its documents, with their count in each source."""
-    return (counts.where("term IS NOT NULL").groupBy("lang", "term")
-            .agg(F.sum("docs").alias("docs"), F.sum("count").alias("total"),
-                 F.collect_list(F.struct("source", "count")).alias("sources"))
+def _count_slice(rows: pa.RecordBatch) -> pa.Table:
+    words = pc.split_pattern_regex(pc.ascii_lower(rows["text"].fill_null("")), BETWEEN_TERMS)
+    terms = words.flatten().dictionary_encode()
+    held = pa.table({"row": pc.list_parent_indices(words), "term": terms.indices}).group_by(["row", "term"]).aggregate([([], "count_all")])
+    counts = (pa.table({"lang": rows["lang"].take(held["row"]), "source": rows["source"].take(held["row"]), "term": held["term"],
+                        "count": held["count_all"]})
+              .group_by(GROUP_TERM).aggregate([("count", "sum"), ("count", "count")]).rename_columns([*GROUP_TERM, "count", "docs"]))
+    named = counts.set_column(2, "term", terms.dictionary.take(counts["term"]))
+    return named.filter(pc.not_equal(named["term"], ""))
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counts, added up over all that it reads and sent on whenever many terms have come together."""
+    found: list[pa.Table] = []
+
+    def added_up() -> pa.Table:
+        return (pa.concat_tables(found).group_by(GROUP_TERM).aggregate([("count", "sum"), ("docs", "sum")])
+                .rename_columns([*GROUP_TERM, "count", "docs"]))
+
+    for rows in (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE)):
+        found.append(_count_slice(rows))
+        if sum(part.num_rows for part in found) > MOST_COUNTED:
+            yield from added_up().to_batches(max_chunksize=50_000)
+            found.clear()
+    if found:
+        yield from added_up().to_batches(max_chunksize=50_000)
+
+
+def kept_terms(docs: DataFrame, least_documents: int) -> DataFrame:
+    """The terms of each language that stand in enough of its documents, with their count in each source.
+
+    A single shuffle brings a term's counts together; both sums are taken from it.
+    """
+    counts = groups_of(docs).mapInArrow(_count, "lang string, source string, term string, count long, docs long")
+    return (counts.repartition("lang", "term").groupBy(*GROUP_TERM).agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+            .groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("total"),
+                                         F.collect_list(F.struct("source", "count")).alias("sources"))
             .where(F.col("docs") >= least_documents).drop("docs"))
 
 
@@ -76,22 +102,21 @@ def skyband(own: np.ndarray, total: np.ndarray, terms: np.ndarray, k: int) -> np
     """
     if not len(terms):
         return np.empty(0, int)
-    place = np.empty(len(terms), int)
+    place = np.empty(len(terms), np.int32)
     place[np.argsort(terms)] = np.arange(len(terms))
     order = np.lexsort((place, total, -own))
+    # Of terms with equal counts, only the first k can stay.
     starts = np.flatnonzero(np.diff(own[order], prepend=-1) | np.diff(total[order], prepend=-1))
-    kept_place, kept_total, kept = np.empty(0, int), np.empty(0, int), []
-    # Terms of equal counts are judged together; whatever dominates them has been judged before.
-    for members in np.split(order, starts[1:]):
-        earlier = np.concatenate([[0], np.cumsum(kept_total <= total[members[0]])])
-        at = np.searchsorted(kept_place, place[members])
-        stay = earlier[at] + np.arange(len(members)) < k
-        if stay.any():
-            members, at = members[stay], at[stay]
-            kept.append(members)
-            kept_place = np.insert(kept_place, at, place[members])
-            kept_total = np.insert(kept_total, at, total[members])
-    return np.concatenate(kept) if kept else np.empty(0, int)
+    order = order[np.arange(len(order)) - np.repeat(starts, np.diff([*starts, len(order)])) < k]
+    level = np.unique(total, return_inverse=True)[1].astype(np.int32)
+    kept = np.empty(0, int)
+    # What dominates a term comes before it in this order.
+    for block in (order[at:at + 128] for at in range(0, len(order), 128)):
+        before = np.concatenate([kept, block])
+        dominates = (level[before] <= level[block, None]) & (place[before] < place[block, None])
+        dominates[:, len(kept):] &= np.tri(len(block), k=-1, dtype=bool)
+        kept = np.concatenate([kept, block[np.count_nonzero(dominates, axis=1) < k]])
+    return kept
 
 
 class GroupSizes:
@@ -125,14 +150,14 @@ def compare_groups(batches: Iterator[pa.RecordBatch], languages: dict[str, Group
     pruned: dict[tuple[str, int], int] = {}
     for lang, terms, total, counts in _by_language(batches, languages):
         groups = languages[lang]
-        p = shares(counts, groups.sizes)
+        p, q = shares(counts, groups.sizes), shares(total, groups.whole)
         sums = apart.setdefault(lang, np.zeros((len(groups.sizes),) * 2, np.int64))
         for n in range(len(groups.sizes)):
             sums[n] += divergence(p[:, n:n + 1], p).sum(axis=0)
-            held = np.flatnonzero(counts[:, n])
+            held = np.flatnonzero((counts[:, n] > 0) & (p[:, n] > q))
             new = [counts[held, n], total[held], terms[held]]
             pool = [np.concatenate(both) for both in zip(telling[lang, n], new)] if (lang, n) in telling else new
-            if len(pool[0]) > 2 * pruned.get((lang, n), 0) + 10 * k:
+            if len(pool[0]) > 2 * pruned.get((lang, n), 0) + 50 * k:
                 best = skyband(*pool, k)
                 pool, pruned[lang, n] = [column[best] for column in pool], len(best)
             telling[lang, n] = pool
@@ -144,8 +169,7 @@ def compare_groups(batches: Iterator[pa.RecordBatch], languages: dict[str, Group
             own, total, terms = telling[lang, n]
             best = skyband(own, total, terms, k)
             p, q = shares(own[best], languages[lang].sizes[n]), shares(total[best], languages[lang].whole)
-            above = p > q
-            yield _report(lang, source, "term", pa.array(terms[best][above], pa.string()), divergence(p[above], q[above]))
+            yield _report(lang, source, "term", pa.array(terms[best], pa.string()), divergence(p, q))
 
 
 def _report(lang: str, source: str, part: str, items: pa.Array, values: np.ndarray) -> pa.RecordBatch:
@@ -159,9 +183,8 @@ def source_divergence(docs: DataFrame, least_documents: int = 3, k: int = 200) -
     The size of every group, one number, goes to all workers.  It is small beside
     the report, which has a row for each pair of sources of a language.
     """
-    counts = write_and_read(count_terms(docs), "term-counts")
-    kept = write_and_read(kept_terms(counts, least_documents), "kept-terms")
-    groups = write_and_read(counts.select("lang", "source").distinct(), "term-groups")
+    kept = write_and_read(kept_terms(docs, least_documents), "kept-terms")
+    groups = write_and_read(groups_of(docs).select("lang", "source").distinct(), "term-groups")
     occurring = kept.select("lang", F.explode("sources").alias("s")).groupBy("lang", F.col("s.source").alias("source")).agg(
         F.sum("s.count").alias("size"))
     sizes = (groups.join(occurring, ["lang", "source"], "left").fillna(0, "size")
