@@ -117,7 +117,10 @@ def test_tier_affiliate_id(spark, tier3, affiliate):
 
 @pytest.mark.parametrize("platform, medium", [
     ('{"medium":"1007","source":"aff_net"}', "1007"), ('{"medium": 845516}', "845516"), ("{}", None),
-    ("medium=955564", None), (None, None), ('{"source":"x"}', None),
+    ("medium=955564", None), (None, None), ('{"source":"x"}', None), ("", None), ("{'medium':'b'}", None),
+    # Damaged on purpose: text after the closing brace is not JSON.
+    ('{"medium":"b"} }', None), ('{"medium":"b"}{"x":1}', None), ('{"medium":"b"}, null', None), ('{"medium":"b"}]', None),
+    ('{"medium":"b"}],{}', None), (' {"medium":"x y"} ', "x y"), ('[{"medium":"b"}]', None),
 ])
 def test_json_medium(spark, platform, medium):
     assert one(spark, ids.json_medium("v"), platform) == medium

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # was not expanded.
 UNEXPANDED_AFFILIATE_MACRO = "{affiliate_id}"
 
+END_OF_JSON = "end of the platform field"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,16 +36,19 @@ def tier_affiliate_id(tier3) -> Column:
 
 def json_medium(platform) -> Column:
     """Top-level JSON field ``medium`` as text (a number gives its digits); NULL if absent or not JSON."""
-    text = _col(platform)
-    # get_json_object also takes single quotes and text after the closing brace, which are not JSON.
-    is_json = F.try_parse_json(text).isNotNull() & text.rlike(r"(?s)\}\s*$")
-    return F.when(is_json, F.get_json_object(text, "$.medium"))
+    # The JSON parser stops after the first value, so text may follow that is not JSON.  Put into a list in front of a
+    # mark, the whole text is a single value exactly if the mark is the second and last item.
+    marked = F.concat(F.lit("["), _col(platform), F.lit(f',"{END_OF_JSON}"]'))
+    items = F.try_variant_get(F.try_parse_json(marked), "$", "array<variant>")
+    # As the item of an array, the parsed value is used several times but parsed once.
+    whole = F.filter(F.array(items), lambda found: (F.size(found) == 2) & (F.try_variant_get(found[1], "$", "string") == END_OF_JSON))
+    return F.get(F.transform(whole, lambda found: F.try_variant_get(found[0], "$.medium", "string")), 0)
 
 
-def resolve_affiliate_id(campaign_id, platform, numbers) -> Column:
-    """The campaign id when it is one of the campaign's own numbers, else the platform's ``medium``."""
+def resolve_affiliate_id(campaign_id, medium, numbers) -> Column:
+    """The campaign id when it is one of the campaign's own numbers, else ``medium``."""
     cid = _col(campaign_id)
-    return F.when(F.array_contains(_col(numbers), cid), cid).otherwise(json_medium(platform))
+    return F.when(F.array_contains(_col(numbers), cid), cid).otherwise(_col(medium))
 
 
 def not_equal_null_safe(c, value) -> Column:

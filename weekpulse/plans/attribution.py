@@ -80,7 +80,7 @@ def northbeam_classified_rows(raw: DataFrame, settings: DataFrame) -> DataFrame:
     is_number = F.coalesce(F.array_contains("campaign_numbers", cid), F.lit(False))
     rows = rows.withColumns({"_matches": campaign_id_matches("campaign_id", "campaign_numbers", "network_platform"),
                              "_medium": ids.json_medium("platform")})
-    rows = rows.withColumn("_candidate", ids.resolve_affiliate_id("campaign_id", "platform", "campaign_numbers"))
+    rows = rows.withColumn("_candidate", ids.resolve_affiliate_id("campaign_id", "_medium", "campaign_numbers"))
     usable = not_placeholder_id("_medium", "network_platform", ids.UNEXPANDED_AFFILIATE_MACRO)
     outcome = (F.when(~F.col("_matches"), F.lit("other_campaign"))
                 .when(is_number, F.lit("campaign_number"))

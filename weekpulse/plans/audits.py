@@ -7,19 +7,15 @@ missing, where the networks disagree, and what spend never reached the KPIs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.functions import dates, ids
-from weekpulse.operators.calendar import week_calendar, with_calendar_week, with_calendar_week_bounds
+from weekpulse.operators.calendar import week_calendar
 from weekpulse.plans import attribution, kpi, spend
 
-def _count_by(df: DataFrame, used: F.Column, source: str) -> DataFrame:
-    return (df.groupBy("campaign")
-            .agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(used).alias("rows_used"))
-            .select(F.lit(source).alias("source"), "campaign", "rows_read", "rows_used",
-                    (F.col("rows_read") - F.col("rows_used")).alias("rows_dropped")))
-
 
 def export_row_accounting(tables) -> DataFrame:
     """Per source and campaign: rows read, rows reaching the weekly result, rows dropped.
@@ -28,22 +24,16 @@ def export_row_accounting(tables) -> DataFrame:
     join to the (broadcast) campaign settings, then counted in the same
     aggregate as the rows read.
     """
-    s = tables.campaign_settings
-    ef = spend.everflow_placed_rows(tables.everflow_payouts, s, how="left")
-    sd_files = spend.squaredance_file_weeks(tables.squaredance_spend, s)
-    sd_files = with_calendar_week_bounds(sd_files.drop("week_name"), s, "week_start_date", "week_end_date",
-                                         how="left").select("campaign", "file_name",
-                                                            F.col("week_name").alias("_calendar_week"))
-    sd = tables.squaredance_spend.join(sd_files, ["campaign", "file_name"], "left")
-    rb_rows = attribution.rockerbox_rows(tables.rockerbox_rows)
-    rb = with_calendar_week_bounds(rb_rows, s, "file_start_date", "file_end_date", how="left")
-    nb_rows = attribution.northbeam_classified_rows(tables.northbeam_rows, s)
-    nb = with_calendar_week(nb_rows, s, "day", how="left")
-    return (_count_by(ef, F.col("week_name").isNotNull(), "everflow")
-            .unionByName(_count_by(sd, F.col("_calendar_week").isNotNull(), "squaredance"))
-            .unionByName(_count_by(rb, F.col("kept") & F.col("week_name").isNotNull(), "rockerbox"))
-            .unionByName(_count_by(nb, F.col("affiliate_id").isNotNull() & F.col("week_name").isNotNull(),
-                                   "northbeam")))
+    counts = [rows.groupBy("campaign").agg(F.lit(source).alias("source"), F.count(F.lit(1)).alias("rows"),
+                                           F.count_if("used").alias("rows_used"))
+              for source, rows in kpi.export_rows(tables).items()]
+    return count_rows(reduce(DataFrame.unionByName, counts))
+
+
+def count_rows(counts: DataFrame) -> DataFrame:
+    """Rows read, used and dropped per source and campaign, from partial counts ``rows`` and ``rows_used``."""
+    return (counts.groupBy("source", "campaign").agg(F.sum("rows").alias("rows_read"), F.sum("rows_used").alias("rows_used"))
+            .withColumn("rows_dropped", F.col("rows_read") - F.col("rows_used")))
 
 
 def quarantined_rows(tables) -> DataFrame:

@@ -13,7 +13,7 @@ broadcast after a size check.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from weekpulse.functions import ids
 from weekpulse.functions.ratios import kpi_ratios, pct_change, percent, ratio
 from weekpulse.operators.broadcast import broadcast_if_small
+from weekpulse.operators.calendar import with_calendar_week, with_calendar_week_bounds
+from weekpulse.operators.cleaning import route_measures
 from weekpulse.operators.stats import with_group_stats
 from weekpulse.plans import attribution, spend
 
@@ -105,6 +107,60 @@ def kpi_attribution_detail(inputs: "KpiInputs") -> DataFrame:
     return rb.unionByName(nb)
 
 
+SPEND_SOURCES = ["everflow", "squaredance"]
+
+
+def export_rows(tables) -> dict[str, DataFrame]:
+    """All rows of each vendor export, and whether each is ``used``: placed in a week of its campaign's calendar.
+
+    A used row has its week and affiliate, and its spend or attribution measures.
+    """
+    s = tables.campaign_settings
+    ef = spend.everflow_placed_rows(tables.everflow_payouts, s, how="left").select(
+        *JOIN_KEYS, "week_name", "affiliate_name", F.col("payout").alias("spend"), F.col("week_name").isNotNull().alias("used"))
+
+    files = with_calendar_week_bounds(
+        spend.squaredance_file_weeks(tables.squaredance_spend, s).drop("week_name"), s, "week_start_date", "week_end_date")
+    sd = tables.squaredance_spend.join(files, ["campaign", "file_name"], "left").select(
+        *JOIN_KEYS, "week_name", ids.strip_name_id("affiliate_name").alias("affiliate_name"),
+        F.col("money").cast("decimal(18,4)").alias("spend"), F.col("week_name").isNotNull().alias("used"))
+
+    rb = with_calendar_week_bounds(attribution.rockerbox_rows(tables.rockerbox_rows), s, "file_start_date", "file_end_date", how="left")
+    routed = route_measures(F.col("is_all_audience"), "conversions", "revenue")
+    rb = rb.withColumnsRenamed({"file_start_date": "week_start_date", "file_end_date": "week_end_date"}).select(
+        *JOIN_KEYS, "week_name", *[c.alias(n) for n, c in routed.items()], (F.col("kept") & F.col("week_name").isNotNull()).alias("used"))
+
+    nb = with_calendar_week(attribution.northbeam_classified_rows(tables.northbeam_rows, s), s, "day", how="left").select(
+        *JOIN_KEYS, "week_name", F.col("transactions").alias("all_conversions"), F.col("attributed_rev").alias("all_revenue"),
+        F.col("transactions_1st_time").alias("new_conversions"), F.col("attributed_rev_1st_time").alias("new_revenue"),
+        (F.col("affiliate_id").isNotNull() & F.col("week_name").isNotNull()).alias("used"))
+    return {"everflow": ef, "squaredance": sd, "rockerbox": rb, "northbeam": nb}
+
+
+def export_totals(tables) -> DataFrame:
+    """The vendor exports summed per source, campaign, week and affiliate, with the number of rows behind each sum.
+
+    Rows that the report does not use are counted per campaign, without week or
+    affiliate.  One pass over the exports thus gives both the report and the
+    account of its rows.
+    """
+    parts = []
+    for source, rows in export_rows(tables).items():
+        keys = [F.when(F.col("used"), F.col(c)).alias(c) for c in (*JOIN_KEYS[1:], "week_name")]
+        sums = [F.sum(F.when(F.col("used"), F.col(c))).alias(c) for c in ("spend", *MEASURES) if c in rows.columns]
+        names = [F.min(F.when(F.col("used"), F.col(c))).alias(c) for c in ("affiliate_name",) if c in rows.columns]
+        parts.append(rows.groupBy(F.lit(source).alias("source"), "campaign", *keys, "used")
+                     .agg(F.count(F.lit(1)).alias("rows"), F.count_if("used").alias("rows_used"), *sums, *names))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def report_from_totals(totals: DataFrame, traffic_sources: DataFrame) -> DataFrame:
+    """The KPI report from ``export_totals``."""
+    used, is_spend = totals.where("used"), F.col("source").isin(SPEND_SOURCES)
+    return combine_kpis(attribution_by_affiliate_week(used.where(~is_spend)), spend_by_affiliate_week(used.where(is_spend)),
+                        traffic_sources)
+
+
 class KpiInputs:
     """The weekly results of the four vendor exports, built once and shared by the KPI analyses."""
 

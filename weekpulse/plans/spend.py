@@ -49,15 +49,16 @@ def everflow_weekly_spend(payouts: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def squaredance_file_weeks(raw: DataFrame, settings: DataFrame) -> DataFrame:
-    """Week number and dates of every distinct parseable Squaredance file, size-checked for broadcast.
+    """Week number and dates of every distinct parseable Squaredance file.
 
-    File names are parsed once per file rather than once per row; the
-    result has one row per file and is joined back to the rows.
+    File names are parsed once per file rather than once per row.  The result
+    has one row per file and is joined back to the rows; adaptive execution
+    measures it at run time and broadcasts it while it is small.
     """
     starts = broadcast_if_small(settings.select("campaign", "calendar_start"))
     names = raw.select("campaign", "file_name").distinct().join(starts, "campaign", "inner")
     parsed = dates.with_numbered_week_name(names, "file_name", "calendar_start")
-    return broadcast_if_small(parsed.filter(F.col("week_name").isNotNull()).drop("calendar_start"))
+    return parsed.filter(F.col("week_name").isNotNull()).drop("calendar_start")
 
 
 def squaredance_spend_rows(raw: DataFrame, settings: DataFrame) -> DataFrame:
@@ -67,9 +68,7 @@ def squaredance_spend_rows(raw: DataFrame, settings: DataFrame) -> DataFrame:
     row (repeats and second downloads kept); rows whose file name does not
     parse are dropped.
     """
-    starts = broadcast_if_small(settings.select("campaign", "calendar_start"))
-    return (dates.with_numbered_week_name(raw.join(starts, "campaign"), "file_name", "calendar_start")
-            .filter(F.col("week_name").isNotNull())
+    return (raw.join(squaredance_file_weeks(raw, settings), ["campaign", "file_name"])
             .select("campaign", "file_name", "week_name", "week_start_date", "week_end_date",
                     "affiliate_id", "affiliate_name",
                     F.lit("Squaredance").alias("affiliate_network_platform"),
