@@ -196,7 +196,25 @@ def test_no_row_is_lost_to_a_files_layout(spark, tmp_path):
     with pytest.raises(ValueError, match="b.csv"):
         csv_files.read_csv(spark, f"{folder}/*.csv", schema)
     untyped = csv_files.read_csv(spark, f"{folder}/*.csv")
-    assert dict(untyped.dtypes)["a"] == "int" and sorted(r.a for r in untyped.collect()) == [1, 3]
+    assert dict(untyped.dtypes)["a"] == "bigint" and sorted(r.a for r in untyped.collect()) == [1, 3]
+
+
+def test_untyped_files_become_typed_tables(spark, tmp_path):
+    folder = str(tmp_path / "unknown")
+    write(f"{folder}/one (1)+%20.csv", 'id,Net Spend,day,code,none,big,gaps\n1,12.0000,2024-07-01, 7,,9223372036854775807,\n-2,-3,2024-07-02,8,,1,5\n')
+    write(f"{folder}/two.csv", 'day,id,big,note\n,3,9223372036854775808,"a ""b""\n, c"\n')
+    write(f"{folder}/empty.csv", "")
+    got = {r.column_name: r for r in loaders.load_untyped_csv(spark, {"unknown_files": f"{folder}/*.csv"}, str(tmp_path / "out")).collect()}
+    assert {name: (r.data_type, r.value_count, r.total) for name, r in got.items()} == {
+        "id": ("bigint", 3, 2.0), "Net Spend": ("double", 2, 9.0), "day": ("string", 2, None), "code": ("string", 2, None),
+        "none": ("string", 0, None), "big": ("double", 3, 2.0**64), "note": ("string", 1, None), "gaps": ("bigint", 1, 5.0)}
+    assert sorted(r.position for r in got.values()) == list(range(1, 9)) and {r.row_count for r in got.values()} == {3}
+    assert {r.note for r in spark.table("unknown_files").collect()} == {None, 'a "b"\n, c'}
+
+
+def test_headers_of_compressed_files(spark, tmp_path):
+    spark.createDataFrame([(1, "x")], "a int, b string").write.option("header", True).option("compression", "gzip").csv(str(tmp_path / "packed"))
+    assert [tuple(r) for r in csv_files.read_csv(spark, str(tmp_path / "packed")).collect()] == [(1, "x")]
 
 
 def test_campaign_csv_keeps_outer_blanks(spark, tmp_path):
