@@ -157,6 +157,16 @@ def ncac_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.ncac_quantiles_approx(_kpi(spark, folder)[1])
 
 
+def affiliate_executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The affiliates of each campaign that improved or declined most in its latest week, with a Markdown summary each."""
+    return publish.publish_executive_summaries(spark, _kpi(spark, folder, branches=2)[1], new_run_dir(spark, "executive-summary"))
+
+
+def campaign_channel_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """The best and worst traffic sources of each campaign's latest week, with a chat message each."""
+    return publish.publish_campaign_channel_digest(spark, _kpi(spark, folder)[1], new_run_dir(spark, "campaign-digest"))
+
+
 def campaign_spend_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign week, the share of spend whose affiliate has attribution."""
     return kpi.campaign_spend_coverage(kpi.KpiInputs(Tables(spark, folder)))
@@ -284,6 +294,11 @@ def late_payout_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_payout_report(t.everflow_payouts, t.campaign_settings)
 
 
+def kpi_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI rows that late Everflow payouts changed after their week was reported."""
+    return audits.kpi_restatement_report(kpi.KpiInputs(Tables(spark, folder)))
+
+
 def affiliate_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Affiliate ids with more than one name across the networks."""
     t = Tables(spark, folder)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.functions import dates, ids
+from weekpulse.functions.ratios import ratio
 from weekpulse.operators.calendar import week_calendar
 from weekpulse.plans import attribution, kpi, spend
 
@@ -97,14 +98,18 @@ def duplicate_export_rows(tables) -> DataFrame:
     return result
 
 
+def arrived_late() -> Column:
+    """Whether the date at the end of a placed row's file name is more than one day after its week's last day."""
+    return F.coalesce(F.datediff(dates.export_date("file_name"), F.col("week_end_date")) > 1, F.lit(False))
+
+
 def late_payout_report(payouts: DataFrame, settings: DataFrame) -> DataFrame:
     """Everflow rows and spend per campaign week, and the part that arrived in a late export file.
 
     A row is late when the ISO date at the end of its file name is more than
     one day after its week's last day.
     """
-    rows = spend.everflow_placed_rows(payouts, settings).withColumn(
-        "_late", F.coalesce(F.datediff(dates.export_date("file_name"), F.col("week_end_date")) > 1, F.lit(False)))
+    rows = spend.everflow_placed_rows(payouts, settings).withColumn("_late", arrived_late())
     zero = F.lit(0).cast("decimal(28,4)")
     out = (rows.groupBy("campaign", "week_name")
            .agg(F.count(F.lit(1)).alias("total_rows"), F.count_if("_late").alias("late_rows"),
@@ -114,6 +119,28 @@ def late_payout_report(payouts: DataFrame, settings: DataFrame) -> DataFrame:
                                                      F.col("total_spend").cast("double")))
 
 
+def kpi_restatement_report(inputs: kpi.KpiInputs, threshold: float = kpi.ZONE_THRESHOLD) -> DataFrame:
+    """KPI rows whose spend changed because Everflow payouts arrived after their week was reported.
+
+    One pass sums the spend with and without the late payouts; only affiliates
+    whose sums differ are joined with their attribution.
+    """
+    s = inputs.tables.campaign_settings
+    ef = spend.everflow_placed_rows(inputs.tables.everflow_payouts, s).select(
+        *kpi.JOIN_KEYS, F.col("payout").alias("spend"), arrived_late().alias("late"))
+    sd = spend.squaredance_calendar_rows(inputs.squaredance_rows, s).select(*kpi.JOIN_KEYS, "spend", F.lit(False).alias("late"))
+    changed = (ef.unionByName(sd).groupBy(*kpi.JOIN_KEYS)
+               .agg(F.sum(F.when(~F.col("late"), F.col("spend"))).cast(kpi.TOTAL).alias("first_spend"),
+                    F.sum("spend").cast(kpi.TOTAL).alias("current_spend"))
+               .where(~F.col("first_spend").eqNullSafe(F.col("current_spend"))))
+    attributed = kpi.attribution_by_affiliate_week(kpi.kpi_attribution_detail(inputs))
+    first, current = ratio("first_spend", "new_conversions"), ratio("current_spend", "new_conversions")
+    crossed = ((first < threshold) & (current > threshold)) | ((first > threshold) & (current < threshold))
+    return attributed.join(changed, kpi.JOIN_KEYS).select(
+        "campaign", "week_name", "affiliate_id", "first_spend", "current_spend", first.alias("first_ncac"), current.alias("current_ncac"),
+        F.coalesce(crossed, F.lit(False)).alias("crossed_threshold"))
+
+
 def affiliate_name_conflicts(payouts: DataFrame, squaredance: DataFrame) -> DataFrame:
     """Affiliate ids seen under two or more distinct names across both networks.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekpulse.functions import ids
@@ -277,6 +277,13 @@ def campaign_weekly_rollup(kpi: DataFrame) -> DataFrame:
 ZONE_THRESHOLD = 310.0
 
 
+def ncac_zone(ncac: Column, previous: Column, threshold: float = ZONE_THRESHOLD) -> Column:
+    """'top' if the nCAC is below the threshold and falling, 'red' if above it and rising, else 'neutral'."""
+    return (F.when((ncac < threshold) & (ncac < previous), F.lit("top"))
+             .when((ncac > threshold) & (ncac > previous), F.lit("red"))
+             .otherwise(F.lit("neutral")))
+
+
 def affiliate_trend_report(kpi: DataFrame, threshold: float = ZONE_THRESHOLD, z: float = 2.0) -> DataFrame:
     """Week-over-week changes, nCAC zone, cost and outlier flags per affiliate and week.
 
@@ -299,10 +306,7 @@ def affiliate_trend_report(kpi: DataFrame, threshold: float = ZONE_THRESHOLD, z:
         "revenue_change_pct": pct_change("all_revenue", "_p_rev"),
         "conversions_change_pct": pct_change("all_conversions", "_p_conv"),
     })
-    zone = (F.when((F.col("ncac") < threshold) & (F.col("ncac") < F.col("_p_ncac")), F.lit("top"))
-             .when((F.col("ncac") > threshold) & (F.col("ncac") > F.col("_p_ncac")), F.lit("red"))
-             .otherwise(F.lit("neutral")))
-    rows = rows.withColumn("zone", zone)
+    rows = rows.withColumn("zone", ncac_zone(F.col("ncac"), F.col("_p_ncac"), threshold))
     growth = ((F.col("zone") == "red") & (F.col("all_revenue") > F.col("_p_rev"))
               & (F.col("all_conversions") > F.col("_p_conv")))
     rows = rows.withColumn("growth_despite_cost", F.coalesce(growth, F.lit(False)))
