@@ -186,6 +186,18 @@ def test_benchmark_hits_match_plain_search(spark):
             assert (got[i]["n_words"], got[i]["n_hit"], got[i]["items"]) == (len(words), len(hit), sorted(found)), i
 
 
+def test_token_ids_are_the_tokenizers():
+    from tokenizers import Tokenizer
+
+    # Mixes of letters that change when lower-cased or composed, marks and punctuation.
+    signs = list("aEzİıßÉeéñKÅ\u0301\u0307\u00ad") + list(".,!?;:'-(1") + ["ﬁ", "Σ", "中", " ", "\n"]
+    texts = ["EVİ.", "EVİ", "İ,", "e\u0301."] + ["".join(rng.choice(signs, rng.integers(1, 9))) for _ in range(20_000)]
+    ids_of = packing.ChunkIds(packing.default_tokenizer()).of_text
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    for text, encoded in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(ids_of(text), "<u4").tolist() == encoded.ids, ascii(text)
+
+
 def test_packing_keeps_every_token_and_wastes_little(spark):
     from tokenizers import Tokenizer
 
