@@ -94,13 +94,20 @@ def test_word_scores_are_exact_and_pairs_add_to_them(spark, frequent_words):
 def test_filter_never_undercounts():
     grams = rng.integers(0, 1 << 63, 5000).astype(np.uint64)
     counts = rng.geometric(0.2, 5000)
-    model = bloom_language_model.PairModel([bloom_language_model.build_segment(grams, counts, 1 << 20)],
-                                           np.ones(1, np.uint64), np.ones(1), 1.0, 1.0)
+    model = bloom_language_model.LevelFilter({0: bloom_language_model.build_segment(grams, counts)}, 1)
+    read_counts = lambda grams: bloom_language_model.COUNT_OF_LEVEL[model.levels_of(grams)]
     levels = bloom_language_model.LEVELS
     floor = levels[np.searchsorted(levels, counts, side="right") - 1]
-    read = model.read_counts(grams)
+    read = read_counts(grams)
     assert (read >= floor).all() and (read == floor).mean() > 0.95
-    assert (model.read_counts(rng.integers(0, 1 << 63, 5000).astype(np.uint64)) > 0).mean() < 0.05
+    assert (read_counts(rng.integers(0, 1 << 63, 5000).astype(np.uint64)) > 0).mean() < 0.05
+
+
+def test_scores_do_not_depend_on_how_the_filter_is_sent(corpus):
+    held_out = id_remainder("doc_id", 5) == 1
+    whole, parts = (sorted(map(tuple, bloom_language_model.score_texts(corpus, held_out, broadcast_bytes=most, segment_characters=20_000).collect()))
+                    for most in (1 << 28, 1500))
+    assert whole == parts and len(whole) == 244
 
 
 def test_passages_match_plain_search(spark):

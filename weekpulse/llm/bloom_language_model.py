@@ -3,13 +3,17 @@
 Word pairs of the training texts are counted over the whole corpus.  A count is
 quantised to a level, and the pair is entered into a Bloom filter once for every
 level up to its own.  The filter goes to all workers, which read a count back by
-asking for one level after another until the filter says no.  The filter grows
-with the corpus up to ``filter_bytes``; past that, each of its segments leaves
-out its rarest pairs, which then count as unseen, and every text is still scored.
+asking for one level after another until the filter says no.
 
-A pair's probability is its count smoothed with the probability of the word
-alone.  Word counts themselves are exact: the most frequent words are broadcast,
-and the texts' other words are joined with the counts by shuffling.
+The filter holds every pair and grows with the corpus.  It is built in segments of
+the hash range.  While all segments fit ``broadcast_bytes``, they are broadcast
+together and the texts are read once.  Otherwise they are broadcast in groups, one
+after the other, and each pass adds the levels that its group knows; the scores are
+the same.
+
+A pair's probability is its count smoothed with the probability of the word alone,
+both quantised.  ``base_score`` uses exact word counts: the most frequent words are
+broadcast, and the texts' other words are joined with the counts by shuffling.
 
 Defined results: a null or empty text is one end token; repeated rows are scored
 once each; without training texts every token is unknown.
@@ -18,35 +22,55 @@ once each; without training texts every token is unknown.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekpulse.llm.common import find_words, lower_ascii, write_and_read
+from weekpulse.llm.common import write_and_read
 
 END = 0
 LEVELS = np.array([1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 128, 256, 512, 1024, 4096, 16384, 65536, 1 << 20])
+COUNT_OF_LEVEL = np.concatenate([[0], LEVELS])
 PROBES = 4
 BITS_PER_ENTRY = 10
 SLICE = 1000
+MOST_COUNTED = 2_000_000
+SEGMENT_CHARACTERS = 16_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 U64 = np.uint64
 
 
-@lru_cache(maxsize=1_000_000)
-def _word_hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) | 1
+class TokenStream(NamedTuple):
+    """The tokens of several texts: the hashes of the distinct ones, and which of them stands at each place.
+
+    Every text is closed by the end token, which is also what stands before the
+    next text's first word.
+    """
+    distinct: np.ndarray
+    at: np.ndarray
+    lengths: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
 
 
-def token_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the lower-cased words, closed with the end token."""
-    words = find_words(lower_ascii(text or ""))
-    return np.fromiter((*map(_word_hash, words), END), U64, len(words) + 1)
+def read_tokens(texts: pa.Array) -> TokenStream:
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    coded = words.flatten().dictionary_encode()
+    hashes = [xxhash.xxh64_intdigest(word) | 1 for word in coded.dictionary.cast(pa.binary()).to_pylist()]
+    named = np.flatnonzero(pc.not_equal(words.flatten(), "").to_numpy(zero_copy_only=False))
+    text = pc.list_parent_indices(words).to_numpy()[named]
+    lengths = np.bincount(text, minlength=len(texts)) + 1
+    at = np.zeros(lengths.sum(), int)
+    at[np.arange(len(named)) + text] = coded.indices.to_numpy()[named] + 1
+    return TokenStream(np.array([END, *hashes], U64), at, lengths)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -64,157 +88,197 @@ def segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
     return (scramble(grams) % U64(segments)).astype(int)
 
 
-def _walk(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where a sequence's level starts in its segment and how far apart its further bits lie."""
-    first = scramble(grams + U64((level + 1) * int(MIX) & 0xFFFFFFFFFFFFFFFF))
-    return first, scramble(first) | U64(1)
+def _probe(grams: np.ndarray, level: int, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a sequence's level stands in a filter of so many 64-bit words: the word, and its bits in it."""
+    drawn = scramble(grams + U64((level + 1) * int(MIX) & 0xFFFFFFFFFFFFFFFF))
+    bits = U64(1) << (drawn & U64(63))
+    for _ in range(PROBES - 1):
+        drawn = drawn >> U64(6)
+        bits |= U64(1) << (drawn & U64(63))
+    return (drawn >> U64(6)) % words, bits
 
 
-def build_segment(grams: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
-    """Bloom filter of the sequences' levels; leaves out the rarest counts if it would pass ``most_bytes``."""
+def build_segment(grams: np.ndarray, counts: np.ndarray) -> bytes:
+    """Bloom filter of the sequences' levels; all bits of an entry lie in one 64-bit word."""
     levels = np.searchsorted(LEVELS, counts, side="right")
-    for least in range(len(LEVELS)):
-        entered = levels * (levels > least)
-        size = -(-int(entered.sum()) * BITS_PER_ENTRY // 8) + 8
-        if size <= most_bytes:
-            break
-    bits = np.zeros(8 * size, bool)
-    for level in range(int(entered.max(initial=0))):
-        first, stride = _walk(grams[entered > level], level)
-        for probe in range(PROBES):
-            bits[(first + U64(probe) * stride) % U64(len(bits))] = True
-    return np.packbits(bits).tobytes()
-
-
-def _merged(hashes: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    keys, amounts = np.frombuffer(b"".join(hashes), U64), np.frombuffer(b"".join(counts), np.uint32)
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, int)
-    return keys[starts], np.add.reduceat(amounts[order], starts, dtype=np.int64) if len(keys) else np.empty(0, np.int64)
-
-
-def count_corpus(training: DataFrame, segments: int, filter_bytes: int) -> DataFrame:
+    words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, U64)
+    for level in range(int(levels.max(initial=0))):
+        np.bitwise_or.at(words, *_probe(grams[levels > level], level, U64(len(words))))
+    return words.tobytes()
+
+
+def merge_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key with the sum of its counts."""
+    joined = np.concatenate([np.empty(0, U64), *keys])
+    order = np.argsort(joined)
+    joined = joined[order]
+    starts = np.flatnonzero(np.concatenate([[True], joined[1:] != joined[:-1]])[:len(joined)])
+    amounts = np.concatenate([np.empty(0, np.int64), *counts])[order]
+    return joined[starts], np.add.reduceat(amounts, starts) if len(starts) else amounts
+
+
+def _by_segment(kind: int, keys: np.ndarray, counts: np.ndarray, segments: int) -> pa.RecordBatch:
+    """One row per segment: its keys and counts as packed arrays.  Kind 0 is words, kind 1 pairs."""
+    segment = segment_of(keys if kind else scramble(keys), segments)
+    order = np.argsort(segment, kind="stable")
+    ends = np.searchsorted(segment[order], np.arange(segments + 1))
+    held = [(n, order[low:high]) for n, (low, high) in enumerate(zip(ends, ends[1:])) if high > low]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([n for n, _ in held], pa.int32()), pa.array([kind] * len(held), pa.int32()),
+         pa.array([keys[part].tobytes() for _, part in held], pa.binary()),
+         pa.array([counts[part].astype(np.int64).tobytes() for _, part in held], pa.binary())],
+        names=["segment", "kind", "hashes", "counts"])
+
+
+def count_corpus(training: DataFrame, segments: int) -> DataFrame:
     """One row per segment of the hash range: its filter, and its words' hashes and exact counts.
 
-    Tasks count what they read before anything is shuffled, and send each
+    A task adds up what it counts before anything is shuffled, and sends each
     segment's counts as two packed arrays.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = ([], [])
         for rows in (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE)):
-            tokens = [token_hashes(text.as_py()) for text in rows["text"]]
-            columns = [[], [], [], []]
-            for kind, hashes in enumerate((np.concatenate(tokens), np.concatenate(list(map(pair_hashes, tokens))))):
-                keys, counts = np.unique(hashes, return_counts=True)
-                segment = segment_of(keys if kind else scramble(keys), segments)
-                order = np.argsort(segment, kind="stable")
-                ends = np.searchsorted(segment[order], np.arange(segments + 1))
-                for n, (low, high) in enumerate(zip(ends, ends[1:])):
-                    if high > low:
-                        part = order[low:high]
-                        for column, value in zip(columns, (n, kind, keys[part].tobytes(), counts[part].astype(np.uint32).tobytes())):
-                            column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int32()),
-                                              pa.array(columns[2], pa.binary()), pa.array(columns[3], pa.binary())],
-                                             names=["segment", "kind", "hashes", "counts"])
+            stream = read_tokens(rows["text"])
+            found[0].append((stream.distinct, np.bincount(stream.at, minlength=len(stream.distinct))))
+            found[1].append(np.unique(pair_hashes(stream.distinct[stream.at]), return_counts=True))
+            for kind, parts in enumerate(found):
+                if sum(len(keys) for keys, _ in parts) > MOST_COUNTED:
+                    merged = merge_counts(*zip(*parts))
+                    parts[:] = [merged]
+                    if 2 * len(merged[0]) > MOST_COUNTED:
+                        yield _by_segment(kind, *merged, segments)
+                        parts.clear()
+        for kind, parts in enumerate(found):
+            if parts:
+                yield _by_segment(kind, *merge_counts(*zip(*parts)), segments)
 
     def build(parts: pd.DataFrame) -> pd.DataFrame:
-        words, pairs = (_merged(*(parts.loc[parts["kind"] == kind, name].tolist() for name in ("hashes", "counts"))) for kind in (0, 1))
+        words, pairs = (merge_counts([np.frombuffer(x, U64) for x in parts.loc[parts["kind"] == kind, "hashes"]],
+                                     [np.frombuffer(x, np.int64) for x in parts.loc[parts["kind"] == kind, "counts"]]) for kind in (0, 1))
         grams, counts = np.concatenate([pairs[0], scramble(words[0])]), np.concatenate([pairs[1], words[1]])
-        return pd.DataFrame({"segment": [int(parts["segment"].iloc[0])], "filter": [build_segment(grams, counts, filter_bytes // segments)],
-                             "words": [words[0].view(np.int64)], "counts": [words[1]]})
+        occurring = words[1] > 0
+        return pd.DataFrame({"segment": [int(parts["segment"].iloc[0])], "filter": [build_segment(grams, counts)],
+                             "words": [words[0][occurring].view(np.int64)], "counts": [words[1][occurring]]})
 
     return (training.select("text").mapInArrow(count, "segment int, kind int, hashes binary, counts binary")
             .groupBy("segment").applyInPandas(build, "segment int, filter binary, words array<long>, counts array<long>"))
 
 
-class PairModel:
-    """The filter with the frequent words' counts: what a worker needs to score a text."""
+class LevelFilter:
+    """The filters of some of the segments."""
 
-    def __init__(self, filters: list[bytes], words: np.ndarray, counts: np.ndarray, log_total: float, smoothing: float):
-        self.bits = np.frombuffer(b"".join(filters), np.uint8)
-        self.sizes = np.array([8 * len(f) for f in filters], U64)
-        self.starts = np.concatenate([[0], np.cumsum(self.sizes)[:-1]]).astype(U64)
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.log_total, self.smoothing = log_total, smoothing
+    def __init__(self, filters: dict[int, bytes], segments: int):
+        held = list(filters)
+        self.sizes, self.starts = np.zeros(segments, U64), np.zeros(segments, U64)
+        self.sizes[held] = [len(f) // 8 for f in filters.values()]
+        self.starts[held] = np.cumsum(self.sizes[held]) - self.sizes[held]
+        self.words = np.concatenate([np.empty(0, U64), *(np.frombuffer(f, U64) for f in filters.values())])
 
-    def read_counts(self, grams: np.ndarray) -> np.ndarray:
-        """The quantised count of each sequence, by probing level after level."""
-        reached, left = np.zeros(len(grams), int), np.arange(len(grams))
+    def levels_of(self, grams: np.ndarray) -> np.ndarray:
+        """The level of each sequence, by probing level after level; 0 for those of other segments."""
         segment = segment_of(grams, len(self.sizes))
+        reached, left = np.zeros(len(grams), np.uint8), np.flatnonzero(self.sizes[segment])
+        grams, starts, sizes = grams[left], self.starts[segment[left]], self.sizes[segment[left]]
         for level in range(len(LEVELS)):
-            first, stride = _walk(grams[left], level)
-            for probe in range(PROBES):
-                at = self.starts[segment[left]] + first % self.sizes[segment[left]]
-                held = (self.bits[at >> U64(3)] >> (U64(7) - (at & U64(7))).astype(np.uint8)) & 1 == 1
-                left, stride = left[held], stride[held]
-                first = first[held] + stride
-            if not len(left):
+            word, bits = _probe(grams, level, sizes)
+            held = np.flatnonzero(self.words[starts + word] & bits == bits)
+            if not len(held):
                 break
+            left, grams, starts, sizes = left[held], grams[held], starts[held], sizes[held]
             reached[left] += 1
-        return np.concatenate([[0], LEVELS])[reached]
-
-    def score(self, texts: list[str | None]) -> list[tuple[int, int, float, float, list[int]]]:
-        """Per text: tokens, frequent tokens, their sum of log10(count + 0.5), the model's score, and the other tokens.
-
-        The texts are scored as one stream: the end token that closes a text is
-        also what stands before the next text's first word.
-        """
-        parts = [token_hashes(text) for text in texts]
-        if not parts:
-            return []
-        tokens = np.concatenate(parts)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        frequent = self.words[at] == tokens
-        counts = np.where(frequent, self.counts[at], 0)
-        base = np.where(frequent, np.log10(counts + 0.5), 0)
-        counts[~frequent] = self.read_counts(scramble(tokens[~frequent]))
-        before = np.concatenate([counts[-1:], counts[:-1]])
-        pairs = np.minimum(self.read_counts(pair_hashes(tokens)), before)
-        alone = (counts + 0.5) / 10 ** self.log_total
-        model = np.log10((pairs + self.smoothing * alone) / (before + self.smoothing))
-        starts = np.cumsum([0, *map(len, parts)])[:-1]
-        others = [part[~known].view(np.int64) for part, known in zip(parts, np.split(frequent, starts[1:]))]
-        sums = (np.add.reduceat(values, starts) for values in (frequent.astype(int), base, model))
-        return list(zip(map(len, parts), *(x.tolist() for x in sums), others))
-
-
-def score_texts(docs: DataFrame, held_out: Column, filter_bytes: int = 256 << 20, frequent_words: int = 300_000,
-                smoothing: float = 1000.0) -> DataFrame:
+        return reached
+
+    def read(self, stream: TokenStream) -> np.ndarray:
+        """Two rows of levels: of the word at each place, and of the pair that ends there."""
+        return np.stack([self.levels_of(scramble(stream.distinct))[stream.at], self.levels_of(pair_hashes(stream.distinct[stream.at]))])
+
+
+def model_scores(stream: TokenStream, levels: np.ndarray, log_total: float, smoothing: float) -> np.ndarray:
+    """The log10 probability of each text."""
+    counts, pairs = COUNT_OF_LEVEL[levels]
+    before = np.concatenate([counts[-1:], counts[:-1]])
+    alone = (counts + 0.5) / 10 ** log_total
+    return np.add.reduceat(np.log10((np.minimum(pairs, before) + smoothing * alone) / (before + smoothing)), stream.starts)
+
+
+def _groups(corpus: DataFrame, broadcast_bytes: int) -> list[list[int]]:
+    """The segments in groups whose filters take at most ``broadcast_bytes``; a larger one is a group of its own."""
+    groups, size = [[]], 0
+    for row in corpus.select("segment", F.length("filter").alias("bytes")).orderBy("segment").collect():
+        if groups[-1] and size + row["bytes"] > broadcast_bytes:
+            groups.append([])
+            size = 0
+        groups[-1].append(row["segment"])
+        size += row["bytes"]
+    return groups
+
+
+def score_texts(docs: DataFrame, held_out: Column, broadcast_bytes: int = 256 << 20, frequent_words: int = 300_000,
+                smoothing: float = 1000.0, segment_characters: int = SEGMENT_CHARACTERS) -> DataFrame:
     """Learn from the rows that are not ``held_out`` and score the text of all rows.
 
     ``base_score`` is the log10 probability of the words alone, from exact
     counts; ``score`` is the log10 probability by word pairs.
     """
-    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    corpus = write_and_read(count_corpus(docs.where(~held_out), 1 + size // 4_000_000, filter_bytes), "corpus-counts")
+    context = docs.sparkSession.sparkContext
+    segments = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // segment_characters
+    corpus = write_and_read(count_corpus(docs.where(~held_out), segments), "corpus-counts")
     words = corpus.select(F.explode(F.arrays_zip("words", "counts")).alias("entry")).select(
         F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     rare = 0
     if distinct > frequent_words:
         rare = words.agg(F.percentile_approx("count", F.lit(1 - frequent_words / distinct), F.lit(100_000))).first()[0]
-    frequent = words.where(F.col("count") > rare).toPandas()
-    filters = corpus.select("segment", "filter").toPandas().set_index("segment")["filter"].to_dict()
-    segments = 1 + size // 4_000_000
+    frequent = words.where(F.col("count") > rare).toPandas().astype("int64")
+    order = np.argsort(hashes := np.append(frequent["word"].to_numpy().view(U64), U64(2)))  # 2 is no word's hash
+    known = context.broadcast((hashes[order], np.append(frequent["count"].to_numpy(), 0)[order]))
     log_total = float(np.log10(total + 0.5 * (distinct + 1)))
-    model = docs.sparkSession.sparkContext.broadcast(PairModel(
-        [bytes(filters.get(n, bytes(8))) for n in range(segments)],
-        np.append(frequent["word"].to_numpy(np.int64).view(U64), U64(2)), np.append(frequent["count"].to_numpy(np.int64), 0),
-        log_total, smoothing))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+    def slices(batches: Iterator[pa.RecordBatch], filters) -> Iterator[tuple[pa.RecordBatch, TokenStream, np.ndarray]]:
         for rows in (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE)):
-            found = zip(*model.value.score(rows["text"].to_pylist()))
-            yield pa.RecordBatch.from_arrays([*(rows[n] for n in ("row", "doc_id", "held_out")), *map(pa.array, found, kinds)],
-                                             names=["row", "doc_id", "held_out", "n_tokens", "n_frequent", "base", "score", "others"])
+            stream = read_tokens(rows["text"])
+            levels = filters.value.read(stream)
+            if rows["levels"].null_count == 0:  # from the groups before
+                earlier = np.frombuffer(b"".join(rows["levels"].to_pylist()), np.uint8).reshape(-1, 2).T
+                levels = np.maximum(levels, earlier)
+            yield rows, stream, levels
+
+    def look_up(filters):
+        def add_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, stream, levels in slices(batches, filters):
+                parts = np.split(np.ascontiguousarray(levels.T), stream.starts[1:])
+                yield rows.set_column(rows.schema.get_field_index("levels"), "levels", pa.array([part.tobytes() for part in parts], pa.binary()))
+        return add_levels
+
+    def score(filters):
+        def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes, counts = known.value
+            for rows, stream, levels in slices(batches, filters):
+                place = np.minimum(np.searchsorted(hashes, stream.distinct), len(hashes) - 1)
+                is_frequent = (hashes[place] == stream.distinct)
+                base = np.where(is_frequent, np.log10(counts[place] + 0.5), 0)[stream.at]
+                held = is_frequent[stream.at]
+                found, sums = (np.add.reduceat(values, stream.starts) for values in (held.astype(int), base))
+                ends = np.concatenate([[0], np.cumsum(stream.lengths - found)]).astype(np.int32)
+                others = pa.ListArray.from_arrays(pa.array(ends), pa.array(stream.distinct[stream.at[~held]].view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows[n] for n in ("row", "doc_id", "held_out")), pa.array(stream.lengths), pa.array(found), pa.array(sums),
+                     pa.array(model_scores(stream, levels, log_total, smoothing)), others],
+                    names=["row", "doc_id", "held_out", "n_tokens", "n_frequent", "base", "score", "others"])
+        return add_scores
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    scored = write_and_read(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text").mapInArrow(
-            score, f"row long, doc_id {key}, held_out boolean, n_tokens long, n_frequent long, base double, score double, others array<long>"),
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text",
+                        F.lit(None).cast("binary").alias("levels"))
+    groups = _groups(corpus, broadcast_bytes)
+    for n, group in enumerate(groups, 1):
+        filters = corpus.where(F.col("segment").isin(group)).select("segment", "filter").toLocalIterator()
+        sent = context.broadcast(LevelFilter({row["segment"]: bytes(row["filter"]) for row in filters}, segments))
+        if n < len(groups):
+            texts = write_and_read(texts.mapInArrow(look_up(sent), f"row long, doc_id {key}, held_out boolean, text string, levels binary"), "text-levels")
+    scored = write_and_read(texts.mapInArrow(
+        score(sent), f"row long, doc_id {key}, held_out boolean, n_tokens long, n_frequent long, base double, score double, others array<long>"),
         "text-scores")
     others = (scored.select("row", F.explode("others").alias("word")).join(words.where(F.col("count") <= rare), "word", "left")
               .groupBy("row").agg(F.count("count").alias("known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("rest")))
