@@ -52,7 +52,8 @@ class ChunkIds(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        if len(chunk) > 1 and chunk[-1] in ".,!?;:" and chunk[:-1].isalpha() and chunk[:-1].lower().isalpha():
+        # Lower-casing İ leaves a mark behind its i, which the tokenizer joins with punctuation.
+        if len(chunk) > 1 and chunk[-1] in ".,!?;:" and chunk[-2] != "İ" and chunk[:-1].isalpha():
             ids = self[chunk[:-1]] + self[chunk[-1]]
         elif chunk.isalpha() and max(chunk) < "ɐ" and (word := chunk.lower()).isalpha():
             if word != chunk:
