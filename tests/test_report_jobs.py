@@ -31,6 +31,8 @@ CASES = {
     "cross_network_affiliates": audits_sql.CROSS_NETWORK_AFFILIATES_SQL,
     "unattributed_spend": audits_sql.UNATTRIBUTED_SPEND_SQL,
     "spend_by_network_weekly": audits_sql.SPEND_BY_NETWORK_WEEKLY_SQL,
+    "payout_dispute_list": audits_sql.PAYOUT_DISPUTE_LIST_SQL,
+    "channel_spend_response": report_sql.CHANNEL_SPEND_RESPONSE_SQL,
 }
 
 

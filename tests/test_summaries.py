@@ -8,7 +8,8 @@ from decimal import Decimal as D
 import pytest
 
 from weekpulse import jobs, schemas
-from weekpulse.plans import audits, kpi, publish, summaries, summaries_sql
+from weekpulse.functions.text import markdown_text
+from weekpulse.plans import audits, kpi, publish, summaries_sql
 
 from compare import assert_same_rows
 from fixtures import FixtureTables
@@ -34,7 +35,7 @@ def test_movers_and_their_summary(spark, tmp_path):
 
 
 def test_markdown_shows_names_as_they_are(spark):
-    row = spark.createDataFrame([("*Top* [deal]_1\nx",)], "name string").select(summaries.markdown_text("name").alias("t")).first()
+    row = spark.createDataFrame([("*Top* [deal]_1\nx",)], "name string").select(markdown_text("name").alias("t")).first()
     assert row.t == r"\*Top\* \[deal\]\_1 x"
 
 

@@ -35,6 +35,7 @@ CASES = {
     "cost_per_hit": weekly_sql.COST_PER_HIT_SQL,
     "campaign_spend_coverage": weekly_sql.CAMPAIGN_SPEND_COVERAGE_SQL,
     "affiliate_spend_week_over_week": weekly_sql.AFFILIATE_SPEND_WEEK_OVER_WEEK_SQL,
+    "ncac_change_drivers": weekly_sql.NCAC_CHANGE_DRIVERS_SQL,
 }
 
 

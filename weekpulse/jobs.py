@@ -177,11 +177,21 @@ def affiliate_spend_week_over_week(spark: SparkSession, folder: str) -> DataFram
     return kpi.affiliate_spend_week_over_week(kpi.KpiInputs(Tables(spark, folder)))
 
 
+def ncac_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each affiliate's part in the weekly change of its campaign's cost per new customer."""
+    return kpi.ncac_change_drivers(_kpi(spark, folder, branches=2)[1])
+
+
 def affiliate_conversion_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Hits, conversions and conversion rate per campaign, week and affiliate."""
     return hits.affiliate_conversion_rate(Tables(spark, folder).affiliate_hits)
 
 
+def campaign_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's latest hits and conversion rate, with a short Markdown report."""
+    return hits.campaign_traffic_report(hits.affiliate_conversion_rate(Tables(spark, folder).affiliate_hits))
+
+
 def cost_per_hit(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and conversions per hit for each KPI row."""
     t, report = _kpi(spark, folder)
@@ -247,6 +257,11 @@ def channel_metric_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return channels.channel_metric_ranks(Tables(spark, folder).channel_weeks)
 
 
+def channel_spend_response(spark: SparkSession, folder: str) -> DataFrame:
+    """What one more new customer costs on each channel, beside the average cost."""
+    return channels.channel_spend_response(Tables(spark, folder).channel_weeks)
+
+
 def weekly_report_narrative(spark: SparkSession, folder: str) -> DataFrame:
     """Templated analysis, budget advice and chat summary for every week."""
     return channels.weekly_report_narrative(Tables(spark, folder).channel_weeks)
@@ -270,6 +285,11 @@ def sheet_top_growers(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.sheet_top_growers(sheets.sheet_last_two_periods(Tables(spark, folder).sheet_cells))
 
 
+def account_growth_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook, a chat message on every company's last two periods."""
+    return sheets.account_growth_update(sheets.sheet_last_two_periods(Tables(spark, folder).sheet_cells))
+
+
 # ------------------------------------------------------------- audits
 
 
@@ -299,6 +319,11 @@ def kpi_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.kpi_restatement_report(kpi.KpiInputs(Tables(spark, folder)))
 
 
+def payout_dispute_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Affiliates that claim more conversions than attribution confirms, with the spend at stake."""
+    return audits.payout_dispute_list(kpi.KpiInputs(Tables(spark, folder)))
+
+
 def affiliate_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Affiliate ids with more than one name across the networks."""
     t = Tables(spark, folder)

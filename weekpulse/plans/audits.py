@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from weekpulse.functions import dates, ids
 from weekpulse.functions.ratios import ratio
 from weekpulse.operators.calendar import week_calendar
+from weekpulse.operators.reuse import materialize
 from weekpulse.plans import attribution, kpi, spend
 
 
@@ -218,3 +219,28 @@ def active_affiliates_approx(payouts: DataFrame, settings: DataFrame, rsd: float
     rows = spend.everflow_placed_rows(payouts, settings)
     return (rows.groupBy("campaign", "week_name")
             .agg(F.approx_count_distinct("affiliate_id", rsd).cast("double").alias("active_affiliates")))
+
+
+def payout_dispute_list(inputs: kpi.KpiInputs) -> DataFrame:
+    """Affiliates whose network claims more conversions than attribution confirms, with the spend at stake.
+
+    Claims come from the traffic hits.  Campaign weeks without any attribution
+    row are left out: their export is missing, which says nothing about the
+    conversions.  Rows without an affiliate id take no part.
+    """
+    figures = {"claimed": "bigint", "attributed": kpi.TOTAL, "spend": kpi.TOTAL}
+    sources = [inputs.tables.affiliate_hits.withColumnsRenamed({"week": "week_name", "conversions": "claimed"}),
+               kpi.kpi_attribution_detail(inputs).withColumnRenamed("all_conversions", "attributed").withColumn("has_attribution", F.lit(True)),
+               kpi.kpi_spend_detail(inputs)]
+    keys = ["campaign", "week_name", "affiliate_id"]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  (s.select(*keys, *(c for c in (*figures, "has_attribution") if c in s.columns)) for s in sources))
+    sums = materialize(rows.where("affiliate_id IS NOT NULL").groupBy(*keys).agg(
+        *(F.sum(c).cast(kind).alias(c) for c, kind in figures.items()), F.max("has_attribution").alias("has_attribution")))
+
+    attributed, claimed = F.coalesce("attributed", F.lit(0).cast(kpi.TOTAL)), F.col("claimed").cast(kpi.TOTAL)
+    disputed = (sums.where((F.col("claimed") > 0) & (claimed > attributed))
+                .join(sums.where("has_attribution").select("campaign", "week_name").distinct(), ["campaign", "week_name"], "left_semi")
+                .withColumns({"attributed": attributed, "unconfirmed": (claimed - attributed).cast(kpi.TOTAL)}))
+    return disputed.select(*keys, "claimed", "attributed", "unconfirmed", "spend",
+                           ratio(F.col("spend").cast("double") * F.col("unconfirmed").cast("double"), "claimed").alias("disputed_spend"))

@@ -108,3 +108,19 @@ SPEND_BY_NETWORK_WEEKLY_SQL = f"""WITH {_WEEKLY}, {_SPEND_ROWS}
 SELECT campaign, week_name, network, sum(spend) AS spend, count(DISTINCT affiliate_id) AS affiliates,
        count(*) AS rows
 FROM spend_rows GROUP BY campaign, week_name, network"""
+
+PAYOUT_DISPUTE_LIST_SQL = f"""WITH {_WEEKLY},
+claims AS (SELECT campaign, week AS week_name, affiliate_id, sum(conversions) AS claimed FROM affiliate_hits GROUP BY ALL),
+attribution AS (
+  SELECT campaign, week_name, affiliate_id, sum(all_conversions) AS attributed
+  FROM (SELECT * FROM rb_weekly UNION ALL SELECT * FROM nb_weekly) GROUP BY ALL),
+paid AS (
+  SELECT campaign, week_name, affiliate_id, sum(spend) AS spend
+  FROM (SELECT campaign, week_name, affiliate_id, spend FROM ef_weekly
+        UNION ALL SELECT campaign, week_name, affiliate_id, spend FROM sd_calendar) GROUP BY ALL),
+joined AS (
+  SELECT c.*, coalesce(a.attributed, 0) AS attributed, p.spend
+  FROM claims c LEFT JOIN attribution a USING (campaign, week_name, affiliate_id) LEFT JOIN paid p USING (campaign, week_name, affiliate_id)
+  WHERE EXISTS (SELECT 1 FROM attribution x WHERE x.campaign = c.campaign AND x.week_name = c.week_name))
+SELECT *, claimed - attributed AS unconfirmed, spend::DOUBLE * (claimed - attributed)::DOUBLE / claimed::DOUBLE AS disputed_spend
+FROM joined WHERE claimed > 0 AND claimed > attributed"""

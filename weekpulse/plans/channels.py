@@ -7,10 +7,10 @@ rankings and the digest picks with their chat message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekpulse.functions.ratios import channel_metrics, pct_change
+from weekpulse.functions.ratios import channel_metrics, pct_change, ratio
 from weekpulse.operators.cleaning import latest_week
 from weekpulse.operators.ranking import rank_in_groups, top_bottom
 from weekpulse.operators.stats import peer_outliers, share_of_group
@@ -239,3 +239,27 @@ def weekly_report_narrative(cw: DataFrame) -> DataFrame:
     out = (totals.join(best, "week", "left").join(worst, "week", "left").join(messages, "week", "left"))
     return out.select("week", analysis.alias("analysis"), advice.alias("budget_advice"),
                       F.coalesce(F.col("message"), F.lit("No channel picks this week.")).alias("summary"))
+
+
+def channel_spend_response(cw: DataFrame) -> DataFrame:
+    """Per channel, what one more new customer costs beside the average cost.
+
+    The slope of the least-squares line of new customers on weekly spend gives
+    the customers that more spend brings.  Weeks lacking either figure are left
+    out.  The sums are exact (spend in whole ten-thousandths), so a flat line is
+    told from a nearly flat one whatever the order of the weeks.
+    """
+    counted = F.col("spend").isNotNull() & F.col("new_customers").isNotNull()
+    x = F.when(counted, (F.col("spend") * 10000).cast("decimal(19,0)"))
+    y = F.when(counted, F.col("new_customers").cast("decimal(19,0)"))
+    products = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    sums = cw.groupBy("channel").agg(F.count(x).alias("weeks"), *(F.sum(p.cast("decimal(38,0)")).alias(name) for name, p in products.items()))
+
+    def spread(a: str, b: str) -> Column:
+        exact = F.col("weeks").cast("decimal(19,0)") * F.col(a + b) - F.col(a) * F.col(b)
+        return exact.cast("double")
+
+    lines = sums.select("channel", "weeks", ratio(F.col("x") / 10000, "y").alias("average_ncac"),
+                        (ratio(spread("x", "y"), spread("x", "x")) * 10000).alias("slope"),
+                        (ratio(spread("x", "y"), spread("x", "x")) * ratio(spread("x", "y"), spread("y", "y"))).alias("r_squared"))
+    return lines.withColumn("marginal_ncac", F.when(F.col("slope") > 0, 1 / F.col("slope")))

@@ -417,3 +417,32 @@ def affiliate_spend_week_over_week(inputs: KpiInputs) -> DataFrame:
     return rows.select("campaign", "week_name", "affiliate_id", "spend", "spend_prev",
                        (F.col("spend") - F.col("spend_prev")).alias("spend_change"),
                        pct_change("spend", "spend_prev").alias("spend_change_pct"))
+
+
+def ncac_change_drivers(kpi: DataFrame) -> DataFrame:
+    """Each affiliate's part in the weekly change of its campaign's cost per new customer (nCAC).
+
+    Spend above what its extra customers would have cost at last week's price
+    raises the nCAC; the parts of a campaign week add up to its whole change.
+    Weeks without an nCAC, or whose previous week has none, are left out; a
+    missing figure counts as 0, and rows without an affiliate id count as one
+    affiliate.  Every row counts once for its own week and once, negated, for
+    the next, so both weeks meet in one aggregation instead of a self-join.
+    """
+    weeks = Window.partitionBy("campaign").orderBy("week_name")
+    totals = campaign_weekly_rollup(kpi).select(
+        "campaign", "week_name", "ncac", "new_conversions",
+        F.when(F.lag("week_name").over(weeks) == F.col("week_name") - 1, F.lag("ncac").over(weeks)).alias("previous_ncac"))
+    totals = totals.where("ncac IS NOT NULL AND previous_ncac IS NOT NULL").withColumnRenamed("new_conversions", "customers")
+
+    sides = F.explode(F.array(*(F.struct((F.col("week_name") + later).alias("week_name"), F.lit(sign).alias("sign"))
+                                for later, sign in ((0, 1), (1, -1)))))
+    rows = kpi.select("campaign", "affiliate_id", "total_spend", "new_conversions", sides.alias("side"))
+    changes = rows.groupBy("campaign", "side.week_name", "affiliate_id").agg(*(
+        F.coalesce(F.sum(F.when(F.col("side.sign") > 0, F.col(c)).otherwise(-F.col(c))), F.lit(0)).cast(TOTAL).alias(name)
+        for c, name in (("total_spend", "spend_change"), ("new_conversions", "new_conversions_change"))))
+    extra = F.col("spend_change").cast("double") - F.col("previous_ncac") * F.col("new_conversions_change").cast("double")
+    return changes.join(totals, ["campaign", "week_name"]).select(
+        "campaign", "week_name", "affiliate_id", "spend_change", "new_conversions_change",
+        F.round(ratio(extra, "customers"), 9).alias("contribution"),
+        F.round(F.col("ncac") - F.col("previous_ncac"), 9).alias("campaign_ncac_change"))

@@ -155,3 +155,19 @@ WITH t AS ({SHEET_LAST_TWO_PERIODS_SQL}),
 g AS (SELECT *, -growth_pct AS score FROM t WHERE growth_pct IS NOT NULL),
 {_top_bottom_sql('g', 'workbook', 'row_no', 3)}
 SELECT workbook, side, rank, row_no, company, growth_pct FROM picks"""
+
+CHANNEL_SPEND_RESPONSE_SQL = """
+WITH w AS (SELECT channel, spend::DOUBLE AS x, new_customers::DOUBLE AS y FROM channel_weeks),
+paired AS (SELECT * FROM w WHERE x IS NOT NULL AND y IS NOT NULL),
+means AS (SELECT channel, count(*) AS weeks, avg(x) AS mx, avg(y) AS my, sum(x) / nullif(sum(y), 0) AS average_ncac FROM paired GROUP BY channel),
+spreads AS (
+  SELECT channel, sum((x - mx) * (y - my)) AS xy, sum((x - mx) * (x - mx)) AS xx, sum((y - my) * (y - my)) AS yy
+  FROM paired JOIN means USING (channel) GROUP BY channel)
+SELECT channel, coalesce(weeks, 0) AS weeks, average_ncac, xy / nullif(xx, 0) AS slope, xy * xy / nullif(xx * yy, 0) AS r_squared,
+       CASE WHEN xy > 0 THEN xx / xy END AS marginal_ncac
+FROM (SELECT DISTINCT channel FROM w) LEFT JOIN means USING (channel) LEFT JOIN spreads USING (channel)"""
+
+# All columns but the message.
+ACCOUNT_GROWTH_UPDATE_SQL = f"""WITH last_two AS ({SHEET_LAST_TWO_PERIODS_SQL})
+SELECT workbook, min(prev_period) AS prev_period, min(last_period) AS last_period, count(*) AS companies
+FROM last_two WHERE trim(company) <> '' GROUP BY workbook"""

@@ -74,3 +74,39 @@ def sheet_top_growers(last_two: DataFrame, k: int = 3) -> DataFrame:
     rows = last_two.filter(F.col("growth_pct").isNotNull())
     picks = top_bottom(rows, ["workbook"], "row_no", "growth_pct", k, higher_is_better=True)
     return picks.select("workbook", "side", "rank", "row_no", "company", "growth_pct")
+
+
+def _plain(value: str | F.Column) -> F.Column:
+    """A number as plain digits with two places, halves away from zero; n/a for NULL."""
+    return F.coalesce((F.col(value) if isinstance(value, str) else value).cast("decimal(38,2)").cast("string"), F.lit("n/a"))
+
+
+def account_growth_update(last_two: DataFrame) -> DataFrame:
+    """One chat message per workbook, with a line for each company's last two periods and growth.
+
+    Rows without a company name are left out.  A message is one text, so the
+    rows of one workbook meet in one task.  Before release every message is read
+    back: it must have one line for each company, in order, that holds the
+    sheet's own three figures, or the job fails.
+    """
+    company = F.trim(F.regexp_replace("company", r"\r\n|[\r\n]", " "))
+    figures = F.array(_plain("prev_value"), _plain("last_value"), _plain("growth_pct"))
+    rows = last_two.withColumns({"company": company, "figures": figures}).where("company <> ''")
+    books = rows.groupBy("workbook").agg(
+        F.min("prev_period").alias("prev_period"), F.min("last_period").alias("last_period"), F.count(F.lit(1)).alias("companies"),
+        F.array_sort(F.collect_list(F.struct("row_no", "company", "figures"))).alias("rows"))
+
+    def line(row: F.Column) -> F.Column:
+        growth = row["figures"][2]
+        return F.concat(row["company"], F.lit(": previously "), row["figures"][0], F.lit(", now "), row["figures"][1],
+                        F.lit(", growth "), growth, F.when(growth == "n/a", "").otherwise("%"))
+
+    written = books.withColumn("message", F.array_join(F.transform("rows", line), "\n"))
+
+    figure = r"(n/a|-?\d+\.\d\d)"
+    read_back = F.transform(F.split("message", "\n"), lambda text: F.array(*(
+        F.regexp_extract(text, rf"(?s)^(.*): previously {figure}, now {figure}, growth {figure}%?$", i) for i in range(1, 5))))
+    expected = F.transform("rows", lambda r: F.concat(F.array(r["company"]), r["figures"]))
+    checked = F.when(read_back == expected, F.col("message")).otherwise(
+        F.raise_error(F.concat(F.lit("The update differs from the sheet of workbook "), F.col("workbook"))))
+    return written.select("workbook", "prev_period", "last_period", "companies", checked.alias("message"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekpulse.functions.ratios import pct_change, ratio
+from weekpulse.functions.text import markdown_text
 from weekpulse.operators.cleaning import latest_week
 from weekpulse.operators.ranking import top_bottom
 from weekpulse.plans.kpi import ncac_zone
@@ -19,12 +20,6 @@ from weekpulse.plans.kpi import ncac_zone
 SUMMARY_METRICS = {"ncac": ("Cost per new customer", True), "all_revenue": ("Revenue", False), "all_conversions": ("Conversions", False)}
 
 
-def markdown_text(text: str | Column) -> Column:
-    """Text that Markdown shows as it is: special characters escaped, line breaks as blanks."""
-    one_line = F.regexp_replace(text, r"[\r\n]+", " ")
-    return F.regexp_replace(one_line, r"([\\`*_{}\[\]()#+\-.!|<>~&])", r"\\$1")
-
-
 def _figure(value: str | Column) -> Column:
     return F.coalesce((F.col(value) if isinstance(value, str) else value).cast("decimal(38,2)").cast("string"), F.lit("unknown"))
 

@@ -366,3 +366,39 @@ SELECT cur.campaign, cur.week_name, cur.affiliate_id, cur.spend, prev.spend AS s
        cur.spend - prev.spend AS spend_change, {_pct_change('cur.spend', 'prev.spend')} AS spend_change_pct
 FROM w cur LEFT JOIN w prev ON prev.campaign = cur.campaign AND prev.week_name = cur.week_name - 1
  AND prev.affiliate_id IS NOT DISTINCT FROM cur.affiliate_id"""
+
+NCAC_CHANGE_DRIVERS_SQL = f"""WITH roll AS ({CAMPAIGN_WEEKLY_ROLLUP_SQL}), kpi AS ({CAMPAIGN_KPI_REPORT_SQL}),
+weeks AS (
+  SELECT r.campaign, r.week_name, r.ncac, r.new_conversions AS n, p.ncac AS p
+  FROM roll r JOIN roll p ON p.campaign = r.campaign AND p.week_name = r.week_name - 1
+  WHERE r.ncac IS NOT NULL AND p.ncac IS NOT NULL),
+pairs AS (
+  SELECT w.*, a.affiliate_id FROM weeks w
+  JOIN (SELECT DISTINCT campaign, week_name + later AS week_name, affiliate_id
+        FROM kpi, (SELECT unnest([0, 1]) AS later)) a USING (campaign, week_name)),
+changes AS (
+  SELECT x.*, coalesce(c.total_spend, 0) - coalesce(b.total_spend, 0) AS spend_change,
+         coalesce(c.new_conversions, 0) - coalesce(b.new_conversions, 0) AS new_conversions_change
+  FROM pairs x
+  LEFT JOIN kpi c ON c.campaign = x.campaign AND c.week_name = x.week_name AND c.affiliate_id = x.affiliate_id
+  LEFT JOIN kpi b ON b.campaign = x.campaign AND b.week_name = x.week_name - 1 AND b.affiliate_id = x.affiliate_id)
+SELECT campaign, week_name, affiliate_id, spend_change, new_conversions_change,
+       round((spend_change::DOUBLE - p * new_conversions_change::DOUBLE) / n::DOUBLE, 9) AS contribution,
+       round(ncac - p, 9) AS campaign_ncac_change
+FROM changes"""
+
+# All columns but the report's text.
+CAMPAIGN_TRAFFIC_REPORT_SQL = f"""WITH rates AS ({AFFILIATE_CONVERSION_RATE_SQL}),
+latest AS (SELECT * FROM rates r WHERE week = (SELECT max(week) FROM rates x WHERE x.campaign = r.campaign)),
+totals AS (
+  SELECT campaign, week, sum(total_hits) AS total_hits, sum(total_conversions) AS total_conversions,
+         {_ratio('sum(total_conversions)', 'sum(total_hits)')} AS conversion_rate
+  FROM latest GROUP BY campaign, week),
+scored AS (
+  SELECT l.campaign, l.affiliate_id, round(l.total_conversions - t.conversion_rate * l.total_hits, 6) AS surplus
+  FROM latest l JOIN totals t USING (campaign)),
+best AS (SELECT *, row_number() OVER (PARTITION BY campaign ORDER BY surplus DESC, affiliate_id) AS r
+         FROM scored WHERE surplus IS NOT NULL),
+worst AS (SELECT *, row_number() OVER (PARTITION BY campaign ORDER BY surplus, affiliate_id) AS w FROM best WHERE r > 1)
+SELECT t.*, b.affiliate_id AS best_affiliate_id, w.affiliate_id AS worst_affiliate_id
+FROM totals t LEFT JOIN best b ON b.campaign = t.campaign AND b.r = 1 LEFT JOIN worst w ON w.campaign = t.campaign AND w.w = 1"""
