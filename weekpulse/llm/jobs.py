@@ -16,7 +16,7 @@ from weekpulse.llm.repeated_passages import repeated_passages
 from weekpulse.llm.secret_ledger import report_secrets
 from weekpulse.llm.simhash import near_duplicate_groups
 from weekpulse.llm.source_divergence import source_divergence
-from weekpulse.llm.text_quality import judge_quality, trusted_documents
+from weekpulse.llm.text_quality import judge_quality
 from weekpulse.llm.toxicity import score_toxicity
 from weekpulse.session import new_run_dir
 
@@ -63,8 +63,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The perplexity of every document under a model of the documents labelled as good."""
-    docs = _documents(spark, folder)
-    return judge_quality(docs, trusted_documents(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    return judge_quality(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

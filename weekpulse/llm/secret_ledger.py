@@ -97,7 +97,8 @@ def secrets_of(docs: DataFrame, ledger: str, columns: list[str], rule_version: s
     then known to the join, which need not shuffle the rows while they are few.
     """
     scan_unseen(docs, ledger, rule_version)
-    found = write_and_read(read_ledger(docs, ledger, rule_version).where(F.size("spans") > 0), "found-secrets")
+    # Two runs at once may both have added a blob.
+    found = write_and_read(read_ledger(docs, ledger, rule_version).where(F.size("spans") > 0).dropDuplicates(["blob"]), "found-secrets")
     return (docs.select(F.struct(*columns).alias("doc"), blob_of("text").alias("blob")).join(found, "blob", "left")
             .select("doc", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))
 
