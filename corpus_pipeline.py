@@ -3,13 +3,17 @@
 Each stage works on all documents that the stage before it kept.  Between stages
 the documents are written as Parquet below the session's shared folder, so a
 stopped or damaged stage starts again from files.
+
+Rows are judged one by one, also where ids are repeated or missing.  A document
+without words is dropped by the quality stage; all other columns pass through
+unchanged, whatever their names; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekpulse.llm.common import write_and_read
@@ -17,36 +21,45 @@ from weekpulse.llm.decontamination import judge_contamination
 from weekpulse.llm.packing import pack_documents
 from weekpulse.llm.secret_ledger import mask_secrets
 from weekpulse.llm.simhash import near_duplicate_groups
-from weekpulse.llm.text_quality import judge_quality, trusted_documents
+from weekpulse.llm.text_quality import judge_quality
 from weekpulse.session import new_run_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` whose ``key`` is not in ``rejected``, which is written first so that its size is known to the join."""
-    return docs.join(write_and_read(rejected.select(key), "rejected"), key, "left_anti").select(*docs.columns)
+def _row_key() -> Column:
+    """Id and content as one text, so that rows with the same id, or with none, are judged by what they say."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text", "lang", F.isnull("lang"))))
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` whose row key is not among the doc_id of ``rejected``, which is written first so that its size is known to the join."""
+    rejected = write_and_read(rejected.select(F.col("doc_id").alias("rejected_key")), "rejected")
+    return docs.join(rejected, _row_key() == rejected["rejected_key"], "left_anti")
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read unlike the documents labelled as good."""
-    trusted = trusted_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, judge_quality(docs, trusted).where(~F.col("kept")))
+    good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
+    trusted = docs.select("doc_id", _row_key().alias("row_key")).join(good, "doc_id", "left_semi").select(F.col("row_key").alias("doc_id"))
+    return _without(docs, judge_quality(docs.select(_row_key().alias("doc_id"), "text", "lang"), trusted).where(~F.col("kept")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near duplicates: one with the smallest id, or with none if no row has an id."""
-    # Ids may be repeated or null, so rows get a key of their own; once written, it stays the same.
-    rows = write_and_read(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
-    members = write_and_read(groups.select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row"), "group-members")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return _without(rows, members.join(kept, "_row", "left_anti"), "_row").drop("_row")
+    # Whole rows may be repeated, so each gets a number, under a name that no column has; once written, it stays the same.
+    number = "row".ljust(1 + max(map(len, docs.columns)), "_")
+    rows = write_and_read(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col(number).alias("doc_id"), "text")).withColumnRenamed("doc_id", number)
+    members = write_and_read(groups.select(number, "component_id").join(rows.select(number, "doc_id"), number), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", number))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{number}")
+    dropped = write_and_read(members.join(kept, number, "left_anti").select(number), "near-duplicates")
+    return rows.join(dropped, number, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, judge_contamination(docs, benchmark).where("contaminated"))
+    return _without(docs, judge_contamination(docs.select(_row_key().alias("doc_id"), "text"), benchmark).where("contaminated"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
