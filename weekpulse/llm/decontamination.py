@@ -99,6 +99,19 @@ def _broadcast_if_within(table: DataFrame, size: int, limit: int) -> DataFrame:
     return F.broadcast(table) if size <= limit else table
 
 
+def _known_blocks(texts: DataFrame, cut: Column, block_set: DataFrame) -> DataFrame:
+    """The blocks of each text that a large benchmark holds, at least one row for each text.
+
+    Only block keys travel to the benchmark's; the words, written once so that
+    their row numbers hold, meet the blocks found.
+    """
+    texts = write_and_read(texts, "document-words")
+    found = (texts.select("row", F.explode(cut).alias("block")).withColumn("key", F.col("block.key"))
+             .join(block_set, "key").groupBy("row").agg(F.collect_list("block").alias("blocks")))
+    return (texts.join(found, "row", "left").select("doc_id", "row", "words", F.explode_outer("blocks").alias("block"))
+            .withColumn("known", F.col("block").isNotNull()))
+
+
 def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                          broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Per document its words, those inside a benchmark window, and the items these windows come from.
@@ -115,13 +128,16 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
     block_set = _keys_of_windows(windows, lengths).distinct().withColumn("known", F.lit(True))
 
-    # One row per block; the first row of a document also carries its word count.
     cut = F.concat(*map(_aligned_blocks, blocks))
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words_of("text").alias("words"))
-    found = (texts.select("doc_id", "row", "words", F.posexplode_outer(cut).alias("n", "block"))
-             .select("*", F.col("block.key").alias("key"))
-             .join(_broadcast_if_within(block_set, window * total, broadcast_bytes), "key", "left")
-             .where("known OR coalesce(n, 0) = 0"))
+    if window * total <= broadcast_bytes:
+        # One row per block; the first row of a document also carries its word count.
+        found = (texts.select("doc_id", "row", "words", F.posexplode_outer(cut).alias("n", "block"))
+                 .select("*", F.col("block.key").alias("key"))
+                 .join(F.broadcast(block_set), "key", "left")
+                 .where("known OR coalesce(n, 0) = 0"))
+    else:
+        found = _known_blocks(texts, cut, block_set)
 
     around = F.concat(*map(_windows_around_block, lengths))
     occurrences = (found.select("doc_id", "row", F.size("words").alias("n_words"), F.explode_outer(around).alias("tried"))
