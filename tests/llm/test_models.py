@@ -51,6 +51,29 @@ def test_junk_reads_unlike_trusted_text(spark, corpus):
     assert not any(got[i]["kept"] for i in (900, 901, 1000, 1001))
 
 
+def test_all_trusted_texts_train_the_model_or_show_the_limit(spark):
+    # Made-up texts, each with a word of its own, which shows whether the text was counted.
+    docs = spark.createDataFrame([(i, f"{prose(NORTH, 8)} own{i}", "north") for i in range(3000)], "doc_id long, text string, lang string")
+    trained = text_quality._training_texts(docs, docs.select("doc_id"))
+    assert trained.count() == docs.where(text_quality._trains()).count() > 1900
+    counts = bloom_language_model.count_corpus(trained, 3, lower_case=False).select(F.explode("counts").alias("n"))
+    assert counts.where("n = 1").count() == trained.count()
+
+
+def test_quality_by_parts_of_the_counts(corpus):
+    columns = corpus.select("*", F.struct("score").alias("more"))
+    whole = by_id(text_quality.judge_quality(columns, corpus.where("doc_id < 200"), carried=["more"]))
+    assert whole[3]["more"]["score"] == "clash"
+    segments = text_quality.SEGMENT_CHARACTERS
+    text_quality.SEGMENT_CHARACTERS = 20_000
+    try:
+        parts = by_id(text_quality.judge_quality(columns, corpus.where("doc_id < 200"), carried=["more"], broadcast_bytes=1))
+    finally:
+        text_quality.SEGMENT_CHARACTERS = segments
+    assert whole.keys() == parts.keys()
+    assert all((parts[i]["perplexity"] or 0) == pytest.approx(row["perplexity"] or 0, rel=0.05) and parts[i]["kept"] == row["kept"] for i, row in whole.items())
+
+
 def test_toxic_words_are_learned(spark):
     insults = ["blockhead", "nincompoop", "dunderhead"]
     vocabulary = ["".join(rng.choice(list("abcdefghilmnoprstu"), 7)) for _ in range(600)]

@@ -29,6 +29,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +62,9 @@ class TokenStream(NamedTuple):
         return np.cumsum(self.lengths) - self.lengths
 
 
-def read_tokens(texts: pa.Array) -> TokenStream:
-    words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+def read_tokens(texts: pa.Array, lower_case: bool = True) -> TokenStream:
+    texts = texts.fill_null("")
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower_case else texts)
     coded = words.flatten().dictionary_encode()
     hashes = [xxhash.xxh64_intdigest(word) | 1 for word in coded.dictionary.cast(pa.binary()).to_pylist()]
     named = np.flatnonzero(pc.not_equal(words.flatten(), "").to_numpy(zero_copy_only=False))
@@ -130,7 +132,7 @@ def _by_segment(kind: int, keys: np.ndarray, counts: np.ndarray, segments: int)
         names=["segment", "kind", "hashes", "counts"])
 
 
-def count_corpus(training: DataFrame, segments: int) -> DataFrame:
+def count_corpus(training: DataFrame, segments: int, lower_case: bool = True) -> DataFrame:
     """One row per segment of the hash range: its filter, and its words' hashes and exact counts.
 
     A task adds up what it counts before anything is shuffled, and sends each
@@ -139,7 +141,7 @@ def count_corpus(training: DataFrame, segments: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = ([], [])
         for rows in (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE)):
-            stream = read_tokens(rows["text"])
+            stream = read_tokens(rows["text"], lower_case)
             found[0].append((stream.distinct, np.bincount(stream.at, minlength=len(stream.distinct))))
             found[1].append(np.unique(pair_hashes(stream.distinct[stream.at]), return_counts=True))
             for kind, parts in enumerate(found):
@@ -214,6 +216,36 @@ def _groups(corpus: DataFrame, broadcast_bytes: int) -> list[list[int]]:
     return groups
 
 
+def read_levels(batches: Iterator[pa.RecordBatch], filters: Broadcast[LevelFilter],
+                lower_case: bool = True) -> Iterator[tuple[pa.RecordBatch, TokenStream, np.ndarray]]:
+    """A few rows at a time, with their tokens and the levels known to these filters and the ones before."""
+    for rows in (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE)):
+        stream = read_tokens(rows["text"], lower_case)
+        levels = filters.value.read(stream)
+        if rows["levels"].null_count == 0:  # from the groups before
+            earlier = np.frombuffer(b"".join(rows["levels"].to_pylist()), np.uint8).reshape(-1, 2).T
+            levels = np.maximum(levels, earlier)
+        yield rows, stream, levels
+
+
+def join_levels(texts: DataFrame, corpus: DataFrame, segments: int, broadcast_bytes: int, lower_case: bool = True) -> tuple[DataFrame, Broadcast[LevelFilter]]:
+    """``texts`` (text, levels and others) with the levels from all groups of filters but the last, and that last group, broadcast."""
+    def look_up(filters):
+        def add_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, stream, levels in read_levels(batches, filters, lower_case):
+                parts = np.split(np.ascontiguousarray(levels.T), stream.starts[1:])
+                yield rows.set_column(rows.schema.get_field_index("levels"), "levels", pa.array([part.tobytes() for part in parts], pa.binary()))
+        return add_levels
+
+    groups = _groups(corpus, broadcast_bytes)
+    for n, group in enumerate(groups, 1):
+        filters = corpus.where(F.col("segment").isin(group)).select("segment", "filter").toLocalIterator()
+        sent = texts.sparkSession.sparkContext.broadcast(LevelFilter({row["segment"]: bytes(row["filter"]) for row in filters}, segments))
+        if n < len(groups):
+            texts = write_and_read(texts.mapInArrow(look_up(sent), texts.schema), "text-levels")
+    return texts, sent
+
+
 def score_texts(docs: DataFrame, held_out: Column, broadcast_bytes: int = 256 << 20, frequent_words: int = 300_000,
                 smoothing: float = 1000.0, segment_characters: int = SEGMENT_CHARACTERS) -> DataFrame:
     """Learn from the rows that are not ``held_out`` and score the text of all rows.
@@ -235,26 +267,10 @@ def score_texts(docs: DataFrame, held_out: Column, broadcast_bytes: int = 256 <<
     known = context.broadcast((hashes[order], np.append(frequent["count"].to_numpy(), 0)[order]))
     log_total = float(np.log10(total + 0.5 * (distinct + 1)))
 
-    def slices(batches: Iterator[pa.RecordBatch], filters) -> Iterator[tuple[pa.RecordBatch, TokenStream, np.ndarray]]:
-        for rows in (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE)):
-            stream = read_tokens(rows["text"])
-            levels = filters.value.read(stream)
-            if rows["levels"].null_count == 0:  # from the groups before
-                earlier = np.frombuffer(b"".join(rows["levels"].to_pylist()), np.uint8).reshape(-1, 2).T
-                levels = np.maximum(levels, earlier)
-            yield rows, stream, levels
-
-    def look_up(filters):
-        def add_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, stream, levels in slices(batches, filters):
-                parts = np.split(np.ascontiguousarray(levels.T), stream.starts[1:])
-                yield rows.set_column(rows.schema.get_field_index("levels"), "levels", pa.array([part.tobytes() for part in parts], pa.binary()))
-        return add_levels
-
     def score(filters):
         def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, counts = known.value
-            for rows, stream, levels in slices(batches, filters):
+            for rows, stream, levels in read_levels(batches, filters):
                 place = np.minimum(np.searchsorted(hashes, stream.distinct), len(hashes) - 1)
                 is_frequent = (hashes[place] == stream.distinct)
                 base = np.where(is_frequent, np.log10(counts[place] + 0.5), 0)[stream.at]
@@ -271,12 +287,7 @@ def score_texts(docs: DataFrame, held_out: Column, broadcast_bytes: int = 256 <<
     key = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text",
                         F.lit(None).cast("binary").alias("levels"))
-    groups = _groups(corpus, broadcast_bytes)
-    for n, group in enumerate(groups, 1):
-        filters = corpus.where(F.col("segment").isin(group)).select("segment", "filter").toLocalIterator()
-        sent = context.broadcast(LevelFilter({row["segment"]: bytes(row["filter"]) for row in filters}, segments))
-        if n < len(groups):
-            texts = write_and_read(texts.mapInArrow(look_up(sent), f"row long, doc_id {key}, held_out boolean, text string, levels binary"), "text-levels")
+    texts, sent = join_levels(texts, corpus, segments, broadcast_bytes)
     scored = write_and_read(texts.mapInArrow(
         score(sent), f"row long, doc_id {key}, held_out boolean, n_tokens long, n_frequent long, base double, score double, others array<long>"),
         "text-scores")

@@ -1,10 +1,10 @@
 """Text quality by perplexity under a model of trusted text.
 
-An interpolated modified Kneser-Ney word model is trained on a bounded sample of
-trusted texts (``docs_per_language``, chosen by a hash of the id).  Its counts are
-sharded by language: each shard is built in its own task, has a bounded size and
-is broadcast, and a text's word sequences are joined with the shard of its
-language where the text is read.  Junk - symbol runs, shouting, repeated or listed words - is made of
+Two thirds of all trusted texts, chosen by a hash of the id, train a model of word
+pairs; none of them is left out.  Their counts are sharded by hash: each shard is built
+in its own task as a Bloom filter of count levels, some ten bits an entry, and a text's
+words and pairs are joined with the broadcast shards where the text is read.
+Junk - symbol runs, shouting, repeated or listed words - is made of
 sequences that trusted text does not have, so its perplexity is high.  A text is
 kept unless its perplexity passes the limit of its language, a high quantile of
 all trusted texts that did not train the model.  Where these are too few to show
@@ -21,75 +21,51 @@ repeated rows are judged once each.
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Iterator
-from functools import lru_cache
 from statistics import NormalDist
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from weekpulse.llm.common import find_words, write_and_read
-from weekpulse.llm.kneser_ney import BackoffModels, estimate
-from weekpulse.llm.language_id import sample_by_language
+from weekpulse.llm.bloom_language_model import SEGMENT_CHARACTERS, count_corpus, join_levels, model_scores, read_levels
+from weekpulse.llm.common import write_and_read
+from weekpulse.operators.broadcast import broadcast_if_small
 
-ORDER = 2
 PRIOR_WORDS = 50
 
 
-@lru_cache(maxsize=200_000)
-def _word_hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
+def _word_scores(docs: DataFrame, training: DataFrame, carried: list[str], broadcast_bytes: int, smoothing: float) -> DataFrame:
+    """Per document its n_words and log_sum, the log probability of all its words and its end."""
+    segments = 1 + (training.agg(F.sum(F.length("text"))).first()[0] or 0) // SEGMENT_CHARACTERS
+    counted = count_corpus(training, segments, lower_case=False)
+    tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+    corpus = write_and_read(counted.select("segment", "filter", F.size("words").alias("distinct"), tokens.alias("tokens")), "trusted-counts")
+    total = corpus.agg(F.coalesce(F.sum("tokens") + 0.5 * F.sum("distinct"), F.lit(0.0)) + 0.5).first()[0]
+    log_total, kept = math.log10(total), ["doc_id", "lang", *carried]
+    texts, sent = join_levels(docs.select(*dict.fromkeys([*kept, "text"]), F.lit(None).cast("binary").alias("levels")),
+                              corpus, segments, broadcast_bytes, lower_case=False)
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, stream, levels in read_levels(batches, sent, lower_case=False):
+            sums = math.log(10) * model_scores(stream, levels, log_total, smoothing)
+            yield pa.RecordBatch.from_arrays([*(rows[name] for name in kept), pa.array(stream.lengths - 1), pa.array(sums)],
+                                             names=[*kept, "n_words", "log_sum"])
 
-def word_symbols(words: list[str]) -> np.ndarray:
-    """Word hashes of a text behind its padding."""
-    return np.concatenate([np.zeros(ORDER - 1, np.uint64), np.fromiter(map(_word_hash, words), np.uint64, len(words))])
+    schema = T.StructType([*(docs.schema[name] for name in kept), T.StructField("n_words", T.LongType()), T.StructField("log_sum", T.DoubleType())])
+    return write_and_read(texts.mapInArrow(score, schema), "word-scores")
 
 
-def train_quality_models(sample: DataFrame) -> dict[str, BackoffModels]:
-    """A word model for each language of ``sample`` (text, lang), each trained in its own task."""
-    def train(language: pd.DataFrame) -> pd.DataFrame:
-        estimates = estimate([word_symbols(find_words(text)) for text in language["text"]], ORDER)
-        return pd.DataFrame({"lang": language["lang"].iloc[:1], "model": [pickle.dumps(BackoffModels({"trusted": estimates}, ORDER))]})
+def _trains(doc_id: str = "doc_id") -> Column:
+    """Whether a trusted text trains the model; the others show the limit."""
+    return F.pmod(F.xxhash64(doc_id, F.lit(2)), F.lit(3)) != 0
 
-    trained = sample.select("lang", "text").groupBy("lang").applyInPandas(train, "lang string, model binary").collect()
-    return {row["lang"]: pickle.loads(row["model"]) for row in trained}
 
-
-def _word_scores(docs: DataFrame, models: dict[str, BackoffModels]) -> DataFrame:
-    """Per document its n_words and log_sum, the log probability of all its words (null without a model of its language)."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(text: str | None, lang: str | None) -> tuple[int, float | None]:
-        words, model = find_words(text or ""), shared.value.get(lang)
-        if not words or model is None:
-            return len(words), None
-        return len(words), sum(float(model.log_probabilities(word_symbols(words[at:at + (1 << 18)])).sum())
-                               for at in range(0, len(words), 1 << 18))
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(zip(*(score(t.as_py(), l.as_py()) for t, l in zip(batch["text"], batch["lang"])))) or [[], []]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(found[0], pa.int64()),
-                                              pa.array(found[1], pa.float64())], names=["doc_id", "lang", "n_words", "log_sum"])
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "lang", "text").mapInArrow(score_batches, f"doc_id {key}, lang string, n_words bigint, log_sum double")
-
-
-def _training_texts(docs: DataFrame, trusted: DataFrame, docs_per_language: int, most: int = 20_000) -> DataFrame:
-    """At most two thirds of the trusted texts, and about ``docs_per_language`` of each language."""
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(1_000_000)) / 1_000_000
-    # ``most`` bounds the ids, so they are always small enough to broadcast.
-    drawn = F.broadcast(trusted.where(chance * trusted.count() < most))
-    readable = (docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]") & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-                .join(drawn, "doc_id", "left_semi"))
-    return sample_by_language(readable, docs_per_language).where(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(3)) != 0)
+def _training_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Two thirds of all trusted texts that have words and a language."""
+    return (docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]") & F.col("lang").isNotNull() & _trains()).select("doc_id", "text", "lang")
+            .join(broadcast_if_small(trusted), "doc_id", "left_semi"))
 
 
 def _of_language(values: dict[str, float]) -> Column:
@@ -104,22 +80,23 @@ def _missing_deviations(texts: int, quantile: float) -> float:
     return max(0.0, normal.inv_cdf(quantile) - normal.inv_cdf(texts / (texts + 1)))
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, docs_per_language: int = 500, quantile: float = 0.999) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, carried: list[str] | None = None,
+                  broadcast_bytes: int = 256 << 20, smoothing: float = 1000.0) -> DataFrame:
     """Per document its words, perplexity, the limit of its language and whether it is kept.
 
-    ``trusted`` holds the ``doc_id`` of the documents known to be good.
+    ``trusted`` holds the ``doc_id`` of the documents known to be good; ``carried``
+    names further columns of ``docs`` that the result keeps.
     """
+    carried = carried or []
     trusted = write_and_read(trusted.select("doc_id").where("doc_id IS NOT NULL").distinct(), "trusted-ids")
-    sample = write_and_read(_training_texts(docs, trusted, docs_per_language), "quality-sample")
-    scores = write_and_read(_word_scores(docs, train_quality_models(sample)), "word-scores")
+    scores = _word_scores(docs, _training_texts(docs, trusted), carried, broadcast_bytes, smoothing)
 
-    # The sample's size is bounded by its parameters.
-    unseen = (scores.where("log_sum IS NOT NULL").join(trusted, "doc_id", "left_semi")
-              .join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti"))
+    unseen = scores.where((F.col("n_words") > 0) & F.col("lang").isNotNull() & ~_trains()).join(trusted, "doc_id", "left_semi")
     means = {row["lang"]: row["mean"] for row in unseen.groupBy("lang").agg((F.sum("log_sum") / F.sum("n_words")).alias("mean")).collect()}
     loss = -(F.col("log_sum") + PRIOR_WORDS * _of_language(means)) / (F.col("n_words") + PRIOR_WORDS)
     spread = unseen.groupBy("lang").agg(F.count("*").alias("texts"), F.percentile_approx(loss, quantile, 100_000).alias("least"),
                                         F.stddev_pop(loss).alias("deviation")).collect()
     limits = {row["lang"]: math.exp(row["least"] + _missing_deviations(row["texts"], quantile) * row["deviation"]) for row in spread}
-    return scores.select("doc_id", "lang", "n_words", F.exp(loss).alias("perplexity"), _of_language(limits).alias("perplexity_limit")).withColumn(
-        "kept", (F.col("n_words") > 0) & F.coalesce(F.col("perplexity") <= F.col("perplexity_limit"), F.lit(True)))
+    return (scores.withColumns({"perplexity": F.when(F.col("n_words") > 0, F.exp(loss)), "perplexity_limit": _of_language(limits)})
+            .select("doc_id", "lang", "n_words", "perplexity", "perplexity_limit",
+                    ((F.col("n_words") > 0) & F.coalesce(F.col("perplexity") <= F.col("perplexity_limit"), F.lit(True))).alias("kept"), *carried))
