@@ -39,8 +39,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read unlike the documents labelled as good."""
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
-    trusted = docs.select("doc_id", _row_key().alias("row_key")).join(good, "doc_id", "left_semi").select(F.col("row_key").alias("doc_id"))
-    return _without(docs, judge_quality(docs.select(_row_key().alias("doc_id"), "text", "lang"), trusted).where(~F.col("kept")))
+    # The other columns travel in one, so that their names cannot clash; no row has to be found again by a join.
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("others_of_row")
+    judged = judge_quality(docs.select("doc_id", "text", "lang", others), good, carried=["text", "others_of_row"])
+    return judged.where("kept").select(*(F.col("text") if name == "text" else F.col("others_of_row")[name].alias(name) for name in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
