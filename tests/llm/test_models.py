@@ -165,3 +165,15 @@ def test_empty_tables(corpus):
     assert bloom_language_model.score_texts(none, F.lit(False)).count() == 0
     assert repeated_passages.repeated_passages(none).count() == 0
     assert toxicity.score_toxicity(none, none.select("doc_id", F.lit(1).alias("toxic")), F.lit(False)).count() == 0
+
+
+def test_packed_counts_are_narrow_and_exact():
+    keys = np.arange(1, 1001, dtype=np.uint64)
+    once = bloom_language_model._by_segment(1, keys, np.ones(1000, np.int64), 4).to_pandas()
+    assert once["counts"].map(len).sum() == 1000  # one byte a count
+    large = np.where(keys == 7, 2**40, 100)
+    rows = bloom_language_model._by_segment(1, keys, large, 4).to_pandas()
+    merged, sums = bloom_language_model.merge_counts(*(a + b for a, b in zip(bloom_language_model._unpack(once), bloom_language_model._unpack(rows))))
+    assert merged.tolist() == keys.tolist() and sums.tolist() == (large + 1).tolist()
+    hundreds = np.full(1000, 100, np.int8)
+    assert set(bloom_language_model.merge_counts([keys, keys], [hundreds, hundreds])[1].tolist()) == {200}

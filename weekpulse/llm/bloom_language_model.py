@@ -109,14 +109,27 @@ def build_segment(grams: np.ndarray, counts: np.ndarray) -> bytes:
     return words.tobytes()
 
 
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest signed type that holds them all; most sequences occur once or twice."""
+    most = counts.max(initial=0)
+    return counts.astype(next(kind for kind in (np.int8, np.int16, np.int32, np.int64) if most <= np.iinfo(kind).max))
+
+
 def merge_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct key with the sum of its counts."""
     joined = np.concatenate([np.empty(0, U64), *keys])
     order = np.argsort(joined)
     joined = joined[order]
+    amounts = np.concatenate([np.empty(0, np.int8), *counts])[order]
+    del order
     starts = np.flatnonzero(np.concatenate([[True], joined[1:] != joined[:-1]])[:len(joined)])
-    amounts = np.concatenate([np.empty(0, np.int64), *counts])[order]
-    return joined[starts], np.add.reduceat(amounts, starts) if len(starts) else amounts
+    return joined[starts], narrow(np.add.reduceat(amounts, starts, dtype=np.int64)) if len(starts) else amounts
+
+
+def _unpack(parts: pd.DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The keys and counts of packed rows; a row's counts are as wide as its largest needs."""
+    keys = [np.frombuffer(x, U64) for x in parts["hashes"]]
+    return keys, [np.frombuffer(x, f"i{len(x) // len(known)}") for x, known in zip(parts["counts"], keys)]
 
 
 def _by_segment(kind: int, keys: np.ndarray, counts: np.ndarray, segments: int) -> pa.RecordBatch:
@@ -128,7 +141,7 @@ def _by_segment(kind: int, keys: np.ndarray, counts: np.ndarray, segments: int)
     return pa.RecordBatch.from_arrays(
         [pa.array([n for n, _ in held], pa.int32()), pa.array([kind] * len(held), pa.int32()),
          pa.array([keys[part].tobytes() for _, part in held], pa.binary()),
-         pa.array([counts[part].astype(np.int64).tobytes() for _, part in held], pa.binary())],
+         pa.array([narrow(counts[part]).tobytes() for _, part in held], pa.binary())],
         names=["segment", "kind", "hashes", "counts"])
 
 
@@ -142,8 +155,9 @@ def count_corpus(training: DataFrame, segments: int, lower_case: bool = True) ->
         found = ([], [])
         for rows in (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE)):
             stream = read_tokens(rows["text"], lower_case)
-            found[0].append((stream.distinct, np.bincount(stream.at, minlength=len(stream.distinct))))
-            found[1].append(np.unique(pair_hashes(stream.distinct[stream.at]), return_counts=True))
+            pairs, times = np.unique(pair_hashes(stream.distinct[stream.at]), return_counts=True)
+            found[0].append((stream.distinct, narrow(np.bincount(stream.at, minlength=len(stream.distinct)))))
+            found[1].append((pairs, narrow(times)))
             for kind, parts in enumerate(found):
                 if sum(len(keys) for keys, _ in parts) > MOST_COUNTED:
                     merged = merge_counts(*zip(*parts))
@@ -156,12 +170,11 @@ def count_corpus(training: DataFrame, segments: int, lower_case: bool = True) ->
                 yield _by_segment(kind, *merge_counts(*zip(*parts)), segments)
 
     def build(parts: pd.DataFrame) -> pd.DataFrame:
-        words, pairs = (merge_counts([np.frombuffer(x, U64) for x in parts.loc[parts["kind"] == kind, "hashes"]],
-                                     [np.frombuffer(x, np.int64) for x in parts.loc[parts["kind"] == kind, "counts"]]) for kind in (0, 1))
+        words, pairs = (merge_counts(*_unpack(parts[parts["kind"] == kind])) for kind in (0, 1))
         grams, counts = np.concatenate([pairs[0], scramble(words[0])]), np.concatenate([pairs[1], words[1]])
         occurring = words[1] > 0
         return pd.DataFrame({"segment": [int(parts["segment"].iloc[0])], "filter": [build_segment(grams, counts)],
-                             "words": [words[0][occurring].view(np.int64)], "counts": [words[1][occurring]]})
+                             "words": [words[0][occurring].view(np.int64)], "counts": [words[1][occurring].astype(np.int64)]})
 
     return (training.select("text").mapInArrow(count, "segment int, kind int, hashes binary, counts binary")
             .groupBy("segment").applyInPandas(build, "segment int, filter binary, words array<long>, counts array<long>"))
