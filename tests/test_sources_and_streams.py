@@ -153,6 +153,24 @@ def test_kpi_store_clears_a_week_left_without_rows(spark, tmp_path):
     assert store.table().filter(F.col("campaign") == "acme").count() == 5
 
 
+def test_kpi_store_reads_a_row_only_when_its_file_arrives(spark, tmp_path, monkeypatch):
+    t = FixtureTables(spark)
+    folder = str(tmp_path / "store")
+    store = kpi_refresh.KpiStore(spark, folder, t.campaign_settings, t.traffic_sources)
+    store.apply(1, {n: t.table(n) for n in kpi_refresh.EXPORT_TABLES if n != "northbeam_rows"})
+    with monkeypatch.context() as sealed:
+        sealed.setattr(store, "_raw", None)
+        store.apply(2, {"northbeam_rows": t.northbeam_rows})
+    want = sorted(spark_rows(kpi.campaign_kpi_report(t)), key=str)
+    assert sorted(spark_rows(store.table()), key=str) == want
+    # Under other settings the stored files are placed anew.
+    longer = t.campaign_settings.withColumn("calendar_weeks", F.col("calendar_weeks") + 1)
+    store = kpi_refresh.KpiStore(spark, folder, longer, t.traffic_sources)
+    store.apply(3, {n: t.table(n) for n in ("everflow_payouts", "northbeam_rows")})
+    t.campaign_settings = longer
+    assert sorted(spark_rows(store.table()), key=str) == sorted(spark_rows(kpi.campaign_kpi_report(t)), key=str)
+
+
 def test_kpi_store_reruns_a_stopped_batch(spark, tmp_path, monkeypatch):
     t = FixtureTables(spark)
     store = kpi_refresh.KpiStore(spark, str(tmp_path / "store"), t.campaign_settings, t.traffic_sources)

@@ -117,30 +117,32 @@ def export_rows(tables) -> dict[str, DataFrame]:
     """
     s = tables.campaign_settings
     ef = spend.everflow_placed_rows(tables.everflow_payouts, s, how="left").select(
-        *JOIN_KEYS, "week_name", "affiliate_name", F.col("payout").alias("spend"), F.col("week_name").isNotNull().alias("used"))
+        *JOIN_KEYS, "file_name", "week_name", "affiliate_name", F.col("payout").alias("spend"), F.col("week_name").isNotNull().alias("used"))
 
     files = with_calendar_week_bounds(
         spend.squaredance_file_weeks(tables.squaredance_spend, s).drop("week_name"), s, "week_start_date", "week_end_date")
     sd = tables.squaredance_spend.join(files, ["campaign", "file_name"], "left").select(
-        *JOIN_KEYS, "week_name", ids.strip_name_id("affiliate_name").alias("affiliate_name"),
+        *JOIN_KEYS, "file_name", "week_name", ids.strip_name_id("affiliate_name").alias("affiliate_name"),
         F.col("money").cast("decimal(18,4)").alias("spend"), F.col("week_name").isNotNull().alias("used"))
 
     rb = with_calendar_week_bounds(attribution.rockerbox_rows(tables.rockerbox_rows), s, "file_start_date", "file_end_date", how="left")
     routed = route_measures(F.col("is_all_audience"), "conversions", "revenue")
     rb = rb.withColumnsRenamed({"file_start_date": "week_start_date", "file_end_date": "week_end_date"}).select(
-        *JOIN_KEYS, "week_name", *[c.alias(n) for n, c in routed.items()], (F.col("kept") & F.col("week_name").isNotNull()).alias("used"))
+        *JOIN_KEYS, "file_name", "week_name", *[c.alias(n) for n, c in routed.items()], (F.col("kept") & F.col("week_name").isNotNull()).alias("used"))
 
     nb = with_calendar_week(attribution.northbeam_classified_rows(tables.northbeam_rows, s), s, "day", how="left").select(
-        *JOIN_KEYS, "week_name", F.col("transactions").alias("all_conversions"), F.col("attributed_rev").alias("all_revenue"),
+        *JOIN_KEYS, "file_name", "week_name", F.col("transactions").alias("all_conversions"), F.col("attributed_rev").alias("all_revenue"),
         F.col("transactions_1st_time").alias("new_conversions"), F.col("attributed_rev_1st_time").alias("new_revenue"),
         (F.col("affiliate_id").isNotNull() & F.col("week_name").isNotNull()).alias("used"))
     return {"everflow": ef, "squaredance": sd, "rockerbox": rb, "northbeam": nb}
 
 
-def export_totals(tables) -> DataFrame:
+def export_totals(tables, by: tuple[str, ...] = ("campaign",)) -> DataFrame:
     """The vendor exports summed per source, campaign, week and affiliate, with the number of rows behind each sum.
 
-    Rows that the report does not use are counted per campaign, without week or
+    With ``file_name`` among the columns ``by``, every export file has sums of its own.
+
+    Rows that the report does not use are counted in one row, without week or
     affiliate.  One pass over the exports thus gives both the report and the
     account of its rows.
     """
@@ -149,7 +151,7 @@ def export_totals(tables) -> DataFrame:
         keys = [F.when(F.col("used"), F.col(c)).alias(c) for c in (*JOIN_KEYS[1:], "week_name")]
         sums = [F.sum(F.when(F.col("used"), F.col(c))).alias(c) for c in ("spend", *MEASURES) if c in rows.columns]
         names = [F.min(F.when(F.col("used"), F.col(c))).alias(c) for c in ("affiliate_name",) if c in rows.columns]
-        parts.append(rows.groupBy(F.lit(source).alias("source"), "campaign", *keys, "used")
+        parts.append(rows.groupBy(F.lit(source).alias("source"), *by, *keys, "used")
                      .agg(F.count(F.lit(1)).alias("rows"), F.count_if("used").alias("rows_used"), *sums, *names))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
